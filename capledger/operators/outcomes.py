@@ -104,6 +104,12 @@ def win_pct_from_counts(counts: DataFrame, wins_teams: DataFrame,
     return named.select(F.col("season").alias("year"), "win_pct", "Team", "abv")
 
 
+def win_pct_season_from_counts(counts: DataFrame, wins_teams: DataFrame,
+                               cfg: AllocationConfig = DEFAULT) -> DataFrame:
+    """The win table (year, win_pct, Team) from per-team-season counts."""
+    return win_pct_from_counts(counts, wins_teams, cfg).drop("abv")
+
+
 def win_pct_season(outcomes: DataFrame, wins_teams: DataFrame,
                    cfg: AllocationConfig = DEFAULT) -> DataFrame:
     """Win percentage per abbreviation and season, labelled by franchise."""
