@@ -62,28 +62,69 @@ def clean_contract_years(years: DataFrame, contract_positions: DataFrame,
     return mapped.select(*CLEAN_COLUMNS).dropDuplicates(list(CLEAN_COLUMNS))
 
 
-def split_cap_share(clean: DataFrame) -> DataFrame:
+def player_year_counts(clean: DataFrame) -> DataFrame:
+    """(year, otc_id, num_positions): rows with a cap charge per player-year.
+
+    Every group is counted, the NULL id included, and unfiltered, so the
+    plan above the de-duplication is the same wherever the counts are used
+    and Spark reuses one shuffle for all of them.
+    """
+    return clean.groupBy("year", "otc_id").agg(F.count("cap_percent").alias("num_positions"))
+
+
+def split_cap_share(clean: DataFrame, cfg: AllocationConfig = DEFAULT) -> DataFrame:
     """Divide each player-year's cap charges by its count of charged rows.
 
     The count is an aggregation (partial counts before the shuffle) joined
-    back on (year, otc_id), not a window: a window would put every row of
-    the placeholder player id of a season into one task, while the join
-    lets adaptive execution broadcast the counts or split the hot key.
+    back, not a window, which would put every row of the placeholder id's
+    season into one task. The join is salted: each row gets one of
+    ``salt_buckets`` buckets from its player, team and position, and each
+    count is repeated once per bucket, so a hot player-year is spread over
+    that many tasks. Rows with a NULL id match no count and keep NULL.
     """
-    counts = (clean.where(F.col("otc_id").isNotNull())
-              .groupBy("year", "otc_id")
-              .agg(F.count("cap_percent").alias("num_positions")))
-    joined = clean.join(counts, ["year", "otc_id"], "left")
+    buckets = cfg.salt_buckets
+    spread = player_year_counts(clean).select(
+        F.col("year").alias("_y"), F.col("otc_id").alias("_id"), "num_positions",
+        F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_s"))
+    salt = F.pmod(F.xxhash64("player", "team", "position"), F.lit(buckets)).cast("int")
+    salted = clean.withColumn("_salt", salt)
+    joined = salted.join(spread, _same_player_year(salted, spread)
+                         & (salted["_salt"] == spread["_s"]), "left")
+    count = F.when(F.col("otc_id").isNotNull(), F.col("num_positions"))
     return joined.select(
-        *CLEAN_COLUMNS, "num_positions",
-        ratio(F.col("cap_percent"), F.col("num_positions")).alias("cap_percent_std"))
+        *CLEAN_COLUMNS, count.alias("num_positions"),
+        ratio(F.col("cap_percent"), count).alias("cap_percent_std"))
+
 
+def _same_player_year(rows: DataFrame, counts: DataFrame):
+    """Join condition on (year, otc_id), NULL ids matching each other.
 
-def residual_cap(split: DataFrame) -> DataFrame:
-    """Per (year, team): 1 minus the cap the listed rows account for; not clamped."""
-    return (split.where(F.col("team").isNotNull())
-            .groupBy("year", "team")
-            .agg((F.lit(1.0) - sum_or_zero(F.col("cap_percent_std"))).alias("residual")))
+    Null-safe equality keeps Spark from inferring ``otc_id IS NOT NULL`` on
+    one side only, which would make the two sides' plans differ below the
+    de-duplication and cost a second shuffle of every row.
+    """
+    return (rows["year"] == counts["_y"]) & rows["otc_id"].eqNullSafe(counts["_id"])
+
+
+def residual_cap(clean: DataFrame) -> DataFrame:
+    """Per (year, team): 1 minus the cap the listed rows account for; not clamped.
+
+    Charges are first summed per (year, team, player id) and divided by the
+    player-year's count there, so the hot placeholder id contributes one
+    row per team instead of all its rows to the join. Groups whose team is
+    NULL are dropped after the aggregation (``count(team) > 0``), a filter
+    Spark cannot move below the shared de-duplication.
+    """
+    per_player = clean.groupBy("year", "team", "otc_id").agg(
+        F.sum("cap_percent").alias("_charged"), F.count("team").alias("_named"))
+    counts = player_year_counts(clean).select(
+        F.col("year").alias("_y"), F.col("otc_id").alias("_id"), "num_positions")
+    shares = per_player.join(counts, _same_player_year(per_player, counts), "left")
+    count = F.when(F.col("otc_id").isNotNull(), F.col("num_positions"))
+    grouped = shares.groupBy("year", "team").agg(
+        (F.lit(1.0) - sum_or_zero(ratio(F.col("_charged"), count))).alias("residual"),
+        F.sum("_named").alias("_named"))
+    return grouped.where(F.col("_named") > 0).select("year", "team", "residual")
 
 
 def cap_allocation_from(split: DataFrame, residual: DataFrame,
@@ -105,9 +146,8 @@ def cap_allocation_from(split: DataFrame, residual: DataFrame,
 def cap_allocation(contracts: DataFrame, contract_positions: DataFrame,
                    cfg: AllocationConfig = DEFAULT) -> DataFrame:
     """The whole cap branch from raw contracts to the allocation table."""
-    split = split_cap_share(clean_contract_years(contract_years(contracts, cfg),
-                                                 contract_positions, cfg))
-    return cap_allocation_from(split, residual_cap(split), cfg)
+    clean = clean_contract_years(contract_years(contracts, cfg), contract_positions, cfg)
+    return cap_allocation_from(split_cap_share(clean, cfg), residual_cap(clean), cfg)
 
 
 def contracts_missing_history(contracts: DataFrame, cfg: AllocationConfig = DEFAULT) -> DataFrame:

@@ -56,11 +56,11 @@ class Inputs:
 
     @cached_property
     def split(self) -> DataFrame:
-        return cap.split_cap_share(self.clean_years)
+        return cap.split_cap_share(self.clean_years, self.cfg)
 
     @cached_property
     def residual(self) -> DataFrame:
-        return cap.residual_cap(self.split)
+        return cap.residual_cap(self.clean_years)
 
     @cached_property
     def allocation(self) -> DataFrame:

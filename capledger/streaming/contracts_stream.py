@@ -57,8 +57,8 @@ def cap_allocation_stream(spark: SparkSession, root: str, out: str | None = None
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(kept, f"batch={batch_id}"))
         rows = spark.read.parquet(kept).select(*cap.CLEAN_COLUMNS)
-        split = cap.split_cap_share(rows)
-        allocation = cap.cap_allocation_from(split, cap.residual_cap(split), cfg)
+        allocation = cap.cap_allocation_from(cap.split_cap_share(rows, cfg),
+                                             cap.residual_cap(rows), cfg)
         allocation.write.mode("overwrite").parquet(published)
 
     run_until_caught_up(clean.writeStream.outputMode("append")
