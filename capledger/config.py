@@ -48,9 +48,6 @@ class AllocationConfig:
     )
     # Largest row count a side may have to be broadcast to every executor.
     max_broadcast_rows: int = 2_000_000
-    # Buckets a player-year's rows are spread over when its count is joined
-    # back; the placeholder player id makes one player-year very large.
-    salt_buckets: int = 32
 
     @property
     def season_count(self) -> int:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -39,3 +40,18 @@ def rename_values(c: Column, renames: Iterable[tuple[str, str]]) -> Column:
         out = (F.when(c == F.lit(old), F.lit(new)) if out is None
                else out.when(c == F.lit(old), F.lit(new)))
     return c if out is None else out.otherwise(c)
+
+
+def group_without_null_keys(df: DataFrame, keys: Sequence[str], *aggs: Column) -> DataFrame:
+    """``groupBy(keys).agg(aggs)`` without the groups in which a key is NULL.
+
+    NULL-key groups are dropped after aggregating (``count(key) > 0``) rather
+    than by filtering rows first. A row filter on these keys would be pushed
+    down into shared upstream steps, such as the de-duplication of contract
+    histories, making otherwise identical branches of one plan differ so
+    that Spark could no longer run their shuffle once and reuse it.
+    """
+    present = [F.count(F.col(k)).alias(f"_n_{k}") for k in keys]
+    grouped = df.groupBy(*keys).agg(*aggs, *present)
+    keep = reduce(lambda a, b: a & b, [F.col(f"_n_{k}") > 0 for k in keys])
+    return grouped.where(keep).drop(*[f"_n_{k}" for k in keys])

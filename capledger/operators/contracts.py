@@ -76,20 +76,18 @@ def split_cap_share(clean: DataFrame, cfg: AllocationConfig = DEFAULT) -> DataFr
     """Divide each player-year's cap charges by its count of charged rows.
 
     The count is an aggregation (partial counts before the shuffle) joined
-    back, not a window, which would put every row of the placeholder id's
-    season into one task. The join is salted: each row gets one of
-    ``salt_buckets`` buckets from its player, team and position, and each
-    count is repeated once per bucket, so a hot player-year is spread over
-    that many tasks. Rows with a NULL id match no count and keep NULL.
+    back, not a window: a window cannot be split, so every row of the
+    placeholder id's season would land in one task. The join back is a
+    sort-merge join whose hot partition adaptive execution splits into
+    several tasks (skew join), each paired with the one matching count.
+    The counts grow with the number of player-years, so the join is pinned
+    to sort-merge: runtime statistics of their compressed shuffle output
+    must not turn them into a broadcast. Rows with a NULL id get a NULL
+    count.
     """
-    buckets = cfg.salt_buckets
-    spread = player_year_counts(clean).select(
-        F.col("year").alias("_y"), F.col("otc_id").alias("_id"), "num_positions",
-        F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_s"))
-    salt = F.pmod(F.xxhash64("player", "team", "position"), F.lit(buckets)).cast("int")
-    salted = clean.withColumn("_salt", salt)
-    joined = salted.join(spread, _same_player_year(salted, spread)
-                         & (salted["_salt"] == spread["_s"]), "left")
+    counts = player_year_counts(clean).select(
+        F.col("year").alias("_y"), F.col("otc_id").alias("_id"), "num_positions").hint("merge")
+    joined = clean.join(counts, _same_player_year(clean, counts), "left")
     count = F.when(F.col("otc_id").isNotNull(), F.col("num_positions"))
     return joined.select(
         *CLEAN_COLUMNS, count.alias("num_positions"),
@@ -97,13 +95,13 @@ def split_cap_share(clean: DataFrame, cfg: AllocationConfig = DEFAULT) -> DataFr
 
 
 def _same_player_year(rows: DataFrame, counts: DataFrame):
-    """Join condition on (year, otc_id), NULL ids matching each other.
+    """Join condition on (year, otc_id), NULLs matching each other.
 
-    Null-safe equality keeps Spark from inferring ``otc_id IS NOT NULL`` on
-    one side only, which would make the two sides' plans differ below the
-    de-duplication and cost a second shuffle of every row.
+    Null-safe equality keeps Spark from inferring ``IS NOT NULL`` filters
+    for one side only, which would make the two sides' plans differ below
+    the de-duplication and cost a second shuffle of every row.
     """
-    return (rows["year"] == counts["_y"]) & rows["otc_id"].eqNullSafe(counts["_id"])
+    return rows["year"].eqNullSafe(counts["_y"]) & rows["otc_id"].eqNullSafe(counts["_id"])
 
 
 def residual_cap(clean: DataFrame) -> DataFrame:
@@ -118,7 +116,7 @@ def residual_cap(clean: DataFrame) -> DataFrame:
     per_player = clean.groupBy("year", "team", "otc_id").agg(
         F.sum("cap_percent").alias("_charged"), F.count("team").alias("_named"))
     counts = player_year_counts(clean).select(
-        F.col("year").alias("_y"), F.col("otc_id").alias("_id"), "num_positions")
+        F.col("year").alias("_y"), F.col("otc_id").alias("_id"), "num_positions").hint("merge")
     shares = per_player.join(counts, _same_player_year(per_player, counts), "left")
     count = F.when(F.col("otc_id").isNotNull(), F.col("num_positions"))
     grouped = shares.groupBy("year", "team").agg(

@@ -40,20 +40,21 @@ def _chart_entries(rows: Column, pairs: int) -> Column:
     removed, and a pair counts only when both cells are numeric and the
     pick is a whole number that fits an integer.
     """
-    body = F.filter(rows, lambda cells, i: i > 0)
-
-    def pair(cells: Column, j: int) -> Column:
-        pick_text = F.replace(F.get(cells, 2 * j), F.lit(","), F.lit(""))
-        value_text = F.replace(F.get(cells, 2 * j + 1), F.lit(","), F.lit(""))
-        pick_num = pick_text.try_cast("double")
-        ok = (pick_text.rlike(NUMBER) & value_text.rlike(NUMBER)
-              & (pick_num == F.floor(pick_num)) & pick_num.between(-2147483648, 2147483647))
+    def pair(cells: Column, j: Column) -> Column:
+        return F.struct(F.replace(F.get(cells, j * 2), F.lit(","), F.lit("")).alias("p"),
+                        F.replace(F.get(cells, j * 2 + 1), F.lit(","), F.lit("")).alias("v"))
+
+    def typed(x: Column) -> Column:
+        pick = x["p"].try_cast("double")
+        ok = (x["p"].rlike(NUMBER) & x["v"].rlike(NUMBER) & (pick == F.floor(pick))
+              & pick.between(-2147483648, 2147483647))
         return F.when(F.coalesce(ok, F.lit(False)), F.struct(
-            pick_num.cast("int").alias("pick"),
-            value_text.try_cast("double").alias("fs_val")))
+            pick.cast("int").alias("pick"), x["v"].try_cast("double").alias("fs_val")))
 
-    per_row = F.transform(body, lambda cells: F.array(*[pair(cells, j) for j in range(pairs)]))
-    return F.filter(F.flatten(per_row), lambda e: e.isNotNull())
+    slots = F.sequence(F.lit(0), F.lit(pairs - 1))
+    body = F.filter(rows, lambda cells, i: i > 0)
+    raw = F.flatten(F.transform(body, lambda cells: F.transform(slots, lambda j: pair(cells, j))))
+    return F.filter(F.transform(raw, typed), lambda e: e.isNotNull())
 
 
 def chart_entries(pages: DataFrame, cfg: AllocationConfig = DEFAULT) -> DataFrame:

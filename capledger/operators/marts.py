@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capledger.config import DEFAULT, AllocationConfig
-from capledger.functions.columns import sum_or_zero
+from capledger.functions.columns import group_without_null_keys, sum_or_zero
 
 TEAM_MART_COLUMNS = ("year", "position", "draft_pct_lg", "draft_pct_team", "team",
                      "cap_pct_team", "cap_pct_lg")
@@ -22,10 +22,10 @@ def _league_sides(shares: DataFrame, allocation: DataFrame) -> tuple[DataFrame,
     draft = (shares.where(F.col("position").isNotNull())
              .groupBy("year", "position")
              .agg(F.sum("draft_pct_lg").alias("draft_pct_lg")))
-    cap = (allocation.where(F.col("position").isNotNull())
-           .groupBy("year", "position")
-           .agg(sum_or_zero(F.col("cap_pct_team")).alias("cap_pct_team"),
-                sum_or_zero(F.col("cap_pct_lg")).alias("cap_pct_lg")))
+    cap = group_without_null_keys(
+        allocation, ["year", "position"],
+        sum_or_zero(F.col("cap_pct_team")).alias("cap_pct_team"),
+        sum_or_zero(F.col("cap_pct_lg")).alias("cap_pct_lg"))
     return draft, cap
 
 
@@ -46,10 +46,10 @@ def _team_mart(shares: DataFrame, allocation: DataFrame, draft_teams: DataFrame)
              .groupBy("year", "position", "TeamID")
              .agg(F.sum("draft_pct_lg").alias("draft_pct_lg"),
                   F.sum("draft_pct_team").alias("draft_pct_team")))
-    cap = (allocation.where(F.col("team").isNotNull() & F.col("position").isNotNull())
-           .groupBy("year", "team", "position")
-           .agg(sum_or_zero(F.col("cap_pct_team")).alias("cap_pct_team"),
-                sum_or_zero(F.col("cap_pct_lg")).alias("cap_pct_lg")))
+    cap = group_without_null_keys(
+        allocation, ["year", "team", "position"],
+        sum_or_zero(F.col("cap_pct_team")).alias("cap_pct_team"),
+        sum_or_zero(F.col("cap_pct_lg")).alias("cap_pct_lg"))
     bridge = draft_teams.select(F.col("CapTeam").alias("_cap_team"),
                                 F.col("TeamID").alias("_cap_team_id")).distinct()
     cap = cap.join(bridge, cap["team"] == bridge["_cap_team"], "left")
@@ -130,7 +130,7 @@ def team_cap_share_wide(allocation: DataFrame, cfg: AllocationConfig = DEFAULT)
     pos, share = F.col("position"), F.col("cap_pct_team")
     sums = [sum_or_zero(F.when(pos == F.lit(g), share)).alias(f"cap_{g.lower()}") for g in groups]
     sums.append(sum_or_zero(F.when(pos.isNull(), share)).alias("cap_unmapped"))
-    return allocation.where(F.col("team").isNotNull()).groupBy("year", "team").agg(*sums)
+    return group_without_null_keys(allocation, ["year", "team"], *sums)
 
 
 def allocation_vs_wins(wide: DataFrame, win_table: DataFrame,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from capledger.config import DEFAULT, AllocationConfig
+from capledger.functions.columns import group_without_null_keys
 
 
 def approx_players_by_team_year(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -29,12 +30,15 @@ def approx_cap_share_quantiles(allocation: DataFrame, accuracy: int = 10_000,
     ``percentile_approx`` keeps a mergeable summary per group whose rank
     error is at most ``rows / accuracy``.
     """
-    players = allocation.where(F.col("cap_pct_team").isNotNull()
-                               & F.col("position").isNotNull()
-                               & (F.col("position") != cfg.residual_position))
     q = F.percentile_approx("cap_pct_team", [0.5, 0.9, 0.99], accuracy)
-    return (players.groupBy("year", "position")
-            .agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))
+    share = F.col("cap_pct_team")
+    grouped = group_without_null_keys(
+        allocation, ["year", "position"],
+        F.count(share).alias("rows"), q.alias("_q"),
+        F.max(F.col("position") == F.lit(cfg.residual_position)).alias("_residual"))
+    # Residual rows and groups without a player share are dropped after the
+    # aggregation, for the same reason as the NULL keys.
+    return (grouped.where(~F.col("_residual") & (F.col("rows") > 0))
             .select("year", "position", "rows",
                     F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))

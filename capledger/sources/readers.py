@@ -30,6 +30,18 @@ def check_columns(actual: StructType, name: str, required: tuple[str, ...]) -> N
         raise MissingColumnsError("contracts.cols must be an array of history elements")
 
 
+# Footer schemas already checked, per application and path.
+_CHECKED: dict[tuple[str, str], StructType] = {}
+
+
+def file_schema(spark: SparkSession, path: str) -> StructType:
+    """Schema stored in the Parquet footers of ``path``, looked up once per application."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED:
+        _CHECKED[key] = spark.read.parquet(path).schema
+    return _CHECKED[key]
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: StructType | None = None,
                required: tuple[str, ...] | None = None) -> DataFrame:
@@ -41,7 +53,7 @@ def read_table(spark: SparkSession, root: str, name: str,
     path = table_path(root, name)
     schema = schema or schemas.SCHEMAS[name]
     required = schemas.REQUIRED.get(name, ()) if required is None else required
-    check_columns(spark.read.parquet(path).schema, name, required)
+    check_columns(file_schema(spark, path), name, required)
     return spark.read.schema(schema).parquet(path)
 
 
