@@ -153,12 +153,15 @@ def draft_capital_shares(valued: DataFrame, franchise_bound: int,
                          cfg: AllocationConfig = DEFAULT) -> DataFrame:
     """Each pick's share of its year's league value and of its franchise's value.
 
+    Both totals come from one aggregation per (year, TeamID), the NULL
+    franchise included; the league total is the sum of that year's rows.
     ``franchise_bound`` is an upper limit of distinct TeamIDs (the row count
     of the franchise sheet); totals have at most seasons x that many rows,
     which decides whether they are broadcast back to the picks.
     """
-    league = draft_value_by_year(valued).select("year", F.col("total_value").alias("_league"))
-    team = draft_value_by_team_year(valued).select("year", "TeamID", F.col("total_value").alias("_team"))
+    per_team = valued.groupBy("year", "TeamID").agg(F.sum("fs_val").alias("_team"))
+    league = per_team.groupBy("year").agg(F.sum("_team").alias("_league"))
+    team = per_team.where(F.col("TeamID").isNotNull())
     league = bounded_broadcast(league, cfg.season_count, cfg.max_broadcast_rows)
     team = bounded_broadcast(team, cfg.season_count * franchise_bound, cfg.max_broadcast_rows)
     shares = valued.join(league, "year", "left").join(team, ["year", "TeamID"], "left")

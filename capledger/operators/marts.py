@@ -106,16 +106,19 @@ def cap_focus_breakdown(team_mart: DataFrame, year: int | None = None,
     """For one year and position: each team's share against its other positions.
 
     Totals cover every position of the team in that year; teams without a
-    row for the position are absent. Ordered by team, NULL last.
+    row for the position are absent. Ordered by team, NULL last. The totals
+    are a window over the season's mart rows (one per position and team),
+    so the mart is computed once and the position filter applies after the
+    window has seen every position.
     """
     year = cfg.focus_year if year is None else year
     position = cfg.focus_position if position is None else position
     season = team_mart.where(F.col("year") == F.lit(year))
-    totals = (season.where(F.col("team").isNotNull()).groupBy(F.col("team").alias("_t"))
-              .agg(sum_or_zero(F.col("cap_pct_team")).alias("cap_total")))
-    focus = season.where(F.col("position") == F.lit(position))
-    out = focus.join(totals, focus["team"] == totals["_t"], "left").drop("_t")
-    return (out.withColumn("cap_other", F.col("cap_total") - F.col("cap_pct_team"))
+    total = F.when(F.col("team").isNotNull(),
+                   F.coalesce(F.sum("cap_pct_team").over(Window.partitionBy("team")), F.lit(0.0)))
+    with_totals = season.withColumn("cap_total", total)
+    focus = with_totals.where(F.col("position") == F.lit(position))
+    return (focus.withColumn("cap_other", F.col("cap_total") - F.col("cap_pct_team"))
             .orderBy(F.asc_nulls_last("team"), F.asc_nulls_last("draft_pct_lg"),
                      F.asc_nulls_last("cap_pct_team")))
 
