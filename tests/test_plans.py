@@ -49,3 +49,34 @@ def test_cap_branch_scans_contracts_once(spark):
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet") - final.count("contract_positions.parquet") == 1
     assert "ReusedExchange" in final
+
+
+def test_hot_player_id_is_split_by_skew_join(spark):
+    from pyspark.sql import functions as F
+
+    from capledger.operators import contracts as cap
+
+    # Made-up rows: a third carry the placeholder id 0, as unmatched players do.
+    rows = spark.range(60000).select(
+        F.concat(F.lit("P"), (F.col("id") % 5000).cast("string")).alias("player"),
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 5000).cast("long").alias("otc_id"),
+        F.lit(2017).alias("year"),
+        F.concat(F.lit("T"), (F.col("id") % 32).cast("string")).alias("team"),
+        F.lit("QB").alias("position"),
+        (F.col("id") % 97 / 1000.0).alias("cap_percent"))
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        df = cap.split_cap_share(rows)
+        result = df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+    assert "SortMergeJoin(skew=true)" in final
+    assert "BroadcastHashJoin" not in final
+    hot = [r for r in result if r.otc_id == 0]
+    assert {r.num_positions for r in hot} == {len(hot)}
