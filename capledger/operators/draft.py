@@ -149,6 +149,13 @@ def draft_value_by_team_year(valued: DataFrame) -> DataFrame:
             .agg(F.sum("fs_val").alias("total_value"), F.count(F.lit(1)).alias("picks")))
 
 
+def draft_value_by_position_year(valued: DataFrame) -> DataFrame:
+    """Chart points and pick count per year and position group (unmapped codes left out)."""
+    return (valued.where(F.col("position").isNotNull())
+            .groupBy("year", "position")
+            .agg(F.sum("fs_val").alias("total_value"), F.count(F.lit(1)).alias("picks")))
+
+
 def draft_capital_shares(valued: DataFrame, franchise_bound: int,
                          cfg: AllocationConfig = DEFAULT) -> DataFrame:
     """Each pick's share of its year's league value and of its franchise's value.

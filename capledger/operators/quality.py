@@ -75,3 +75,26 @@ def unmapped_codes_report(contracts: DataFrame, draft_picks: DataFrame, schedule
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def placeholder_id_share(allocation: DataFrame, placeholder_id: int = 0) -> DataFrame:
+    """Per year: player rows and cap share carried by the placeholder player id.
+
+    ``rows`` and ``cap_share`` cover the placeholder's player rows;
+    ``row_share`` and ``cap_share_of_players`` relate them to all player rows
+    (residual rows excluded) of the year. One aggregation with partial
+    sums, however many rows the placeholder holds.
+    """
+    is_player = F.col("otc_id").isNotNull() | (F.col("player") != F.lit("vet_deadcap_other_alloc"))
+    hot = is_player & F.coalesce(F.col("otc_id") == F.lit(placeholder_id), F.lit(False))
+    share = F.col("cap_pct_team")
+    # Conditional aggregates instead of a row filter, so no filter is pushed
+    # into the shared steps of the cap branch.
+    grouped = allocation.groupBy("year").agg(
+        F.count_if(hot).alias("rows"),
+        F.count_if(is_player).alias("_all_rows"),
+        F.coalesce(F.sum(F.when(hot, share)), F.lit(0.0)).alias("cap_share"),
+        F.coalesce(F.sum(F.when(is_player, share)), F.lit(0.0)).alias("_all_share"))
+    return grouped.where(F.col("_all_rows") > 0).select(
+        "year", "rows", (F.col("rows") / F.col("_all_rows")).alias("row_share"), "cap_share",
+        F.try_divide(F.col("cap_share"), F.col("_all_share")).alias("cap_share_of_players"))

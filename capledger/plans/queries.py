@@ -106,6 +106,11 @@ def draft_value_by_team_year(spark: SparkSession, root: str) -> DataFrame:
     return draft.draft_value_by_team_year(Inputs(spark, root).valued_picks)
 
 
+def draft_value_by_position_year(spark: SparkSession, root: str) -> DataFrame:
+    """Chart points drafted per position group and year."""
+    return draft.draft_value_by_position_year(Inputs(spark, root).valued_picks)
+
+
 def default_valued_picks(spark: SparkSession, root: str) -> DataFrame:
     """Picks valued at the default because the chart lacks them."""
     inp = Inputs(spark, root)
@@ -235,6 +240,11 @@ def approx_cap_share_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.approx_cap_share_quantiles(Inputs(spark, root).allocation)
 
 
+def placeholder_id_share(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and cap share of the placeholder player id per year."""
+    return quality.placeholder_id_share(Inputs(spark, root).allocation)
+
+
 def lookup_sheet_check(spark: SparkSession, root: str) -> DataFrame:
     """Size, duplicate keys and missing targets of the four lookup sheets."""
     lk = Inputs(spark, root).lookups

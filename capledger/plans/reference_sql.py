@@ -198,6 +198,10 @@ SELECT year, CASE WHEN pick IS NULL THEN 'null_pick' ELSE 'off_chart' END AS rea
        count(*) AS picks
 FROM valued_flagged WHERE NOT on_chart GROUP BY 1, 2"""
 
+DRAFT_VALUE_BY_POSITION_YEAR_SQL = _with(TABLE_CELLS_CTE, CHARTS_ALL_CTE, VALUED_CTE) + """
+SELECT year, position, sum(fs_val) AS total_value, count(*) AS picks
+FROM valued WHERE position IS NOT NULL GROUP BY year, position"""
+
 # Games -----------------------------------------------------------------------
 
 
@@ -396,6 +400,17 @@ SELECT 'cap_team', team, count(*) FROM clean
 WHERE team IS NULL OR team NOT IN (SELECT CapTeam FROM draft_teams)
 GROUP BY team"""
 
+PLACEHOLDER_ID_SHARE_SQL = _with(*CAP_CTES) + """,
+players AS (SELECT * FROM allocation
+            WHERE otc_id IS NOT NULL OR player <> 'vet_deadcap_other_alloc')
+SELECT year, count(*) FILTER (WHERE otc_id = 0) AS rows,
+       CAST(count(*) FILTER (WHERE otc_id = 0) AS DOUBLE) / count(*) AS row_share,
+       coalesce(sum(cap_pct_team) FILTER (WHERE otc_id = 0), 0.0) AS cap_share,
+       CASE WHEN coalesce(sum(cap_pct_team), 0.0) = 0 THEN NULL
+            ELSE coalesce(sum(cap_pct_team) FILTER (WHERE otc_id = 0), 0.0) / sum(cap_pct_team) END
+         AS cap_share_of_players
+FROM players GROUP BY year"""
+
 # Every reference statement, by the name of the result it states.
 REFERENCE_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value
