@@ -9,7 +9,7 @@ from dataclasses import dataclass
 class AllocationConfig:
     """Constants of the study, each overridable per call.
 
-    The defaults describe the study as published: seasons 2013-2024, a
+    The defaults describe the standard setup: seasons 2013-2024, a
     32-team league, a draft chart of eight pick/value column pairs and a
     default value of 190 points for picks the chart does not list.
     """

@@ -73,7 +73,7 @@ def pick_value_charts_all(pages: DataFrame, cfg: AllocationConfig = DEFAULT) ->
 
 def pick_value_chart(pages: DataFrame, page_id: int | None = None,
                      cfg: AllocationConfig = DEFAULT) -> DataFrame:
-    """The (pick, fs_val) chart of one page, by default the reference chart."""
+    """The (pick, fs_val) chart of one page, by default page 1, the standard chart."""
     chosen = cfg.chart_page_id if page_id is None else page_id
     one = pages.where(F.col("page_id") == F.lit(chosen))
     return pick_value_charts_all(one, cfg).select("pick", "fs_val")

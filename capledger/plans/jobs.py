@@ -70,10 +70,13 @@ def allocation_refresh(spark: SparkSession, root: str, out: str | None = None,
     paths = {name: os.path.join(out, name) for name in (
         "capital_by_position_year", "capital_by_position_team_year",
         "contracts_missing_history", "win_pct_season")}
-    sinks.write_csv(marts.capital_by_position_year(shares, allocation),
-                    paths["capital_by_position_year"])
-    sinks.write_csv(marts.capital_by_position_team_year(shares, allocation, inp.lookups.draft_teams),
-                    paths["capital_by_position_team_year"])
+    # The marts are small (years x positions x franchises); they are written
+    # in key order so the files read naturally.
+    league = marts.capital_by_position_year(shares, allocation).orderBy("year", "position")
+    team = (marts.capital_by_position_team_year(shares, allocation, inp.lookups.draft_teams)
+            .orderBy("year", "position", F.asc_nulls_last("team")))
+    sinks.write_csv(league, paths["capital_by_position_year"])
+    sinks.write_csv(team, paths["capital_by_position_team_year"])
     _write_audit(inp, paths["contracts_missing_history"])
     sinks.write_csv(_ordered_win_table(inp), paths["win_pct_season"])
 

@@ -66,7 +66,7 @@ def html_table_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pick_value_chart(spark: SparkSession, root: str, page_id: int | None = None) -> DataFrame:
-    """The pick value chart of one page (the reference chart by default)."""
+    """The pick value chart of one page (page 1, the standard chart, by default)."""
     inp = Inputs(spark, root)
     return draft.pick_value_chart(inp.chart_pages, page_id, inp.cfg)
 
