@@ -6,7 +6,6 @@ under the shared work folder (``spark.checkpoint.dir`` on a cluster).
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -18,7 +17,7 @@ from capledger.config import DEFAULT, AllocationConfig
 from capledger.operators import contracts as cap
 from capledger.operators import marts, outcomes
 from capledger.plans.inputs import Inputs
-from capledger.session import work_dir
+from capledger.session import job_folder
 from capledger.sources import schemas, sinks
 
 OUTPUT_ROWS_SCHEMA = StructType([StructField("output", StringType()),
@@ -26,8 +25,8 @@ OUTPUT_ROWS_SCHEMA = StructType([StructField("output", StringType()),
 
 
 def output_dir(spark: SparkSession, job: str, root: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return os.path.join(work_dir(spark), "outputs", f"{job}-{tag}")
+    """Default output folder of ``job`` for the input folder ``root``."""
+    return job_folder(spark, "outputs", job, root)
 
 
 def _ordered_win_table(inp: Inputs) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -23,6 +24,11 @@ RECOMMENDED_CONF = {
 
 _WORK_DIR_KEY = "capledger.work.dir"
 
+# Version of the results the jobs write. It is part of every job and stream
+# folder name, so outputs and stream checkpoints written by a version whose
+# results differ are never picked up again; raise it when results change.
+RESULTS_VERSION = "1"
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   app_name: str = "capledger") -> SparkSession:
@@ -41,20 +47,35 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables, job outputs and stream checkpoints.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``. Only a
-    local session without that setting gets a fresh private folder, which
-    is then also made its checkpoint folder; on a cluster the setting is
-    required, since a machine-local folder would not survive executors.
+    local session without that setting gets a fresh private folder; on a
+    cluster the setting is required, since a machine-local folder would not
+    survive the loss of the machine.
     """
     chosen = spark.conf.get(_WORK_DIR_KEY, None)
     if chosen:
         return chosen
-    shared = spark.conf.get("spark.checkpoint.dir", None) or \
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    shared = spark.conf.get("spark.checkpoint.dir", None)
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.conf.get("spark.master", "local").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         shared = tempfile.mkdtemp(prefix="capledger-")
-        spark.sparkContext.setCheckpointDir(os.path.join(shared, "checkpoints"))
     spark.conf.set(_WORK_DIR_KEY, shared)
     return shared
+
+
+def job_folder(spark: SparkSession, kind: str, job: str, root: str) -> str:
+    """Folder of one job's outputs (or one stream's checkpoint), per input folder.
+
+    ``<work dir>/<kind>/<job>-<tag>``, where the tag identifies the input
+    folder and :data:`RESULTS_VERSION`, so a restart of the same job on the
+    same inputs finds its earlier progress and nothing else does.
+    """
+    key = f"{os.path.abspath(root)}|{RESULTS_VERSION}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
+    return os.path.join(work_dir(spark), kind, f"{job}-{tag}")
+
+
+def application_id(spark: SparkSession) -> str:
+    """Identifier of the running application, for caches that live as long as it."""
+    return spark.conf.get("spark.app.id", "application")

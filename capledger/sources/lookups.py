@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capledger.config import DEFAULT, AllocationConfig
+from capledger.session import application_id
 from capledger.sources.readers import read_table, table_path
 
 LOOKUP_SHEETS = ("contract_positions", "draft_positions", "draft_teams", "wins_teams")
@@ -52,7 +53,7 @@ class Lookups:
         return self._frames[name]
 
     def rows(self, name: str) -> int:
-        key = (self.spark.sparkContext.applicationId, table_path(self.root, name))
+        key = (application_id(self.spark), table_path(self.root, name))
         if key not in _ROWS:
             _ROWS[key] = self._read(name).count()
         return _ROWS[key]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from capledger.functions.columns import nan_to_null
+from capledger.session import application_id
 from capledger.sources import schemas
 
 
@@ -36,7 +37,7 @@ _CHECKED: dict[tuple[str, str], StructType] = {}
 
 def file_schema(spark: SparkSession, path: str) -> StructType:
     """Schema stored in the Parquet footers of ``path``, looked up once per application."""
-    key = (spark.sparkContext.applicationId, path)
+    key = (application_id(spark), path)
     if key not in _CHECKED:
         _CHECKED[key] = spark.read.parquet(path).schema
     return _CHECKED[key]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from capledger.session import work_dir
+from capledger.session import job_folder
 from capledger.sources.readers import table_path
 
 
@@ -32,9 +31,8 @@ def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
 
 
 def job_dir(spark: SparkSession, job: str, root: str) -> str:
-    """Folder of one job's checkpoint and outputs, one per input folder."""
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return os.path.join(work_dir(spark), "streams", f"{job}-{tag}")
+    """Folder of one stream's checkpoint and outputs, one per input folder."""
+    return job_folder(spark, "streams", job, root)
 
 
 def run_until_caught_up(query_writer) -> None:
