@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+)
 
 from capledger.config import DEFAULT, AllocationConfig
 from capledger.operators import contracts as cap
@@ -15,6 +19,13 @@ from capledger.streaming.common import job_dir, run_until_caught_up, table_strea
 
 CONTRACTS_STREAM_SCHEMA = schemas.CONTRACTS
 
+ALLOCATION_SCHEMA = StructType([
+    StructField("player", StringType()), StructField("otc_id", LongType()),
+    StructField("year", IntegerType()), StructField("team", StringType()),
+    StructField("position", StringType()), StructField("num_positions", LongType()),
+    StructField("cap_pct_team", DoubleType()), StructField("cap_pct_lg", DoubleType()),
+])
+
 
 def contract_years_stream(spark: SparkSession, root: str, out: str | None = None,
                           max_files_per_trigger: int | None = None,
@@ -42,10 +53,15 @@ def cap_allocation_stream(spark: SparkSession, root: str, out: str | None = None
     The allocation depends only on the distinct cleaned player-year rows,
     so the stream keeps exactly those: streaming de-duplication (its keys
     held in the checkpointed state store) emits each cleaned row the first
-    time it is seen, and each batch's new rows are written to their own
-    ``batch=<id>`` folder, which a replayed batch simply rewrites. After
-    every batch the allocation is recomputed from all kept rows and
-    published, replacing the previous one.
+    time it is seen. Each batch's new rows are written under
+    ``year=<y>/batch=<id>``, which a replayed batch simply rewrites.
+
+    Every step of the allocation (counts per player-year, residual per
+    team-year) stays within one season, so after a batch only the seasons
+    it touched are recomputed, from all kept rows of those seasons, and
+    only their partitions of the published table are replaced. The
+    seasons touched are at most the configured season range, a bounded
+    list the driver may hold.
     """
     base = out or job_dir(spark, "cap_allocation_stream", root)
     kept, published = os.path.join(base, "clean_rows"), os.path.join(base, "allocation")
@@ -55,12 +71,27 @@ def cap_allocation_stream(spark: SparkSession, root: str, out: str | None = None
     clean = cap.clean_contract_years(cap.contract_years(contracts, cfg), positions, cfg)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(kept, f"batch={batch_id}"))
-        rows = spark.read.parquet(kept).select(*cap.CLEAN_COLUMNS)
+        years = sorted(r.year for r in batch.select("year").distinct().collect())
+        if not years:
+            return
+        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "batch").parquet(kept))
+        rows = (spark.read.schema(_kept_schema(batch)).parquet(kept)
+                .where(F.col("year").isin(years)).select(*cap.CLEAN_COLUMNS))
         allocation = cap.cap_allocation_from(cap.split_cap_share(rows, cfg),
                                              cap.residual_cap(rows), cfg)
-        allocation.write.mode("overwrite").parquet(published)
+        (allocation.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year").parquet(published))
 
     run_until_caught_up(clean.writeStream.outputMode("append")
                         .option("checkpointLocation", checkpoint).foreachBatch(publish))
-    return spark.read.parquet(published).select(*cap.ALLOCATION_COLUMNS)
+    try:
+        result = spark.read.parquet(published)
+    except AnalysisException:
+        return spark.createDataFrame([], ALLOCATION_SCHEMA)
+    return result.select(*[F.col(c).cast(ALLOCATION_SCHEMA[c].dataType) for c in cap.ALLOCATION_COLUMNS])
+
+
+def _kept_schema(batch: DataFrame) -> StructType:
+    """Schema of the kept rows, partition columns included."""
+    return StructType(batch.schema.fields + [StructField("batch", LongType())])
