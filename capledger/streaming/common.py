@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capledger.session import job_folder
@@ -39,40 +37,3 @@ def run_until_caught_up(query_writer) -> None:
     """Start a stream that processes everything available, then stops."""
     query = query_writer.trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-class VersionedTable:
-    """A table rewritten as a new version per stream batch, with a commit log.
-
-    Version ``b`` is written whole to ``v=<b>`` and then recorded in the
-    ``_commits`` log; readers see the highest committed version only. A
-    batch replayed after a failure finds its own version uncommitted (or
-    committed, and skips) so every batch is applied exactly once.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def _commits(self) -> str:
-        return os.path.join(self.root, "_commits")
-
-    def version_path(self, version: int) -> str:
-        return os.path.join(self.root, f"v={version}")
-
-    def latest_version(self) -> int | None:
-        try:
-            log = self.spark.read.parquet(self._commits())
-        except AnalysisException:
-            return None
-        return log.agg(F.max("version")).first()[0]
-
-    def read(self, schema: StructType) -> DataFrame:
-        version = self.latest_version()
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.version_path(version))
-
-    def commit(self, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        marker = self.spark.createDataFrame([(int(version),)], "version long")
-        marker.write.mode("append").parquet(self._commits())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,37 +13,55 @@ from capledger.operators import outcomes
 from capledger.operators.schedules import latest_by_key
 from capledger.sources import schemas
 from capledger.sources.lookups import load_lookup
-from capledger.streaming.common import (
-    VersionedTable, job_dir, run_until_caught_up, table_stream,
-)
+from capledger.streaming.common import job_dir, run_until_caught_up, table_stream
 
 
 def schedules_upsert_stream(spark: SparkSession, root: str, out: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving schedule rows into a games table keyed by game_id.
 
-    Each batch is first reduced to its latest row per game, then merged
-    with the stored table: a row replaces the stored one only when its
-    ``loaded_at`` is greater. The merge is a max per key, so it does not
-    depend on arrival order, and the result is written as a new committed
-    version of the table. Returns the stored table.
+    The stored table is partitioned by season. A batch touches the seasons
+    of its rows and the seasons where its games were stored before; only
+    those seasons are merged again: stored rows of those seasons plus the
+    batch, reduced to the row with the greatest ``loaded_at`` per game.
+    The merged rows go to a staging folder first (a table cannot be
+    overwritten while it is read), then replace just those season
+    partitions. The merge is a max per key, so it does not depend on
+    arrival order and a batch replayed after a failure leaves the same
+    table. Seasons are a bounded list the driver may hold. Returns the
+    stored table.
     """
     base = out or job_dir(spark, "schedules_upsert_stream", root)
-    table = VersionedTable(spark, os.path.join(base, "games"))
+    games_path, staging = os.path.join(base, "games"), os.path.join(base, "staging")
     checkpoint = os.path.join(base, "checkpoint")
     games = table_stream(spark, root, "schedules", schemas.SCHEDULES, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        done = table.latest_version()
-        if done is not None and done >= batch_id:
+        stored = _read_games(spark, games_path)
+        moved = stored.join(batch.select("game_id").distinct(), "game_id", "left_semi")
+        seasons = sorted({r.season for r in batch.select("season").union(moved.select("season"))
+                          .distinct().collect()}, key=lambda v: (v is None, v))
+        if not seasons:
             return
-        stored = table.read(schemas.SCHEDULES)
-        merged = latest_by_key(stored.unionByName(batch), "game_id", "loaded_at")
-        table.commit(batch_id, merged)
+        affected = stored.where(F.col("season").isin([v for v in seasons if v is not None])
+                                | (F.col("season").isNull() if None in seasons else F.lit(False)))
+        merged = latest_by_key(affected.unionByName(batch), "game_id", "loaded_at")
+        merged.write.mode("overwrite").parquet(staging)
+        (spark.read.schema(schemas.SCHEDULES).parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(games_path))
 
     run_until_caught_up(games.writeStream.option("checkpointLocation", checkpoint)
                         .foreachBatch(merge))
-    return table.read(schemas.SCHEDULES)
+    return _read_games(spark, games_path)
+
+
+def _read_games(spark: SparkSession, path: str) -> DataFrame:
+    """The stored games table in the schedules column order (empty before the first batch)."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schemas.SCHEDULES)
+    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SCHEDULES.fields])
 
 
 def win_pct_stream(spark: SparkSession, root: str, out: str | None = None,
