@@ -11,8 +11,6 @@ from capledger.config import DEFAULT, AllocationConfig
 from capledger.session import application_id
 from capledger.sources.readers import read_table, table_path
 
-LOOKUP_SHEETS = ("contract_positions", "draft_positions", "draft_teams", "wins_teams")
-
 # Row counts of lookup sheets, per application and path: the sheets are
 # small hand-made files that a job does not rewrite while it runs.
 _ROWS: dict[tuple[str, str], int] = {}
