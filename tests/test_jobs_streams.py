@@ -100,3 +100,41 @@ def test_win_pct_stream_batches_and_restart(spark, tmp_path):
     assert_same_rows(got.collect(), expected)
     again = schedules_stream.win_pct_stream(spark, root, out, max_files_per_trigger=1)
     assert_same_rows(again.collect(), expected)
+
+
+def _staged_folder(spark, tmp_path, table, parts):
+    """The odd tables with ``table`` as a folder; returns the folder and its part files, held back."""
+    root = _split_folder(spark, tmp_path, table, parts)
+    folder = os.path.join(root, f"{table}.parquet")
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    held = tmp_path / "held"
+    held.mkdir()
+    for name in files[len(files) // 2:]:
+        os.rename(os.path.join(folder, name), held / name)
+    return root, folder, held
+
+
+def _release(folder, held):
+    for name in sorted(os.listdir(held)):
+        os.rename(held / name, os.path.join(folder, name))
+
+
+def test_streams_resume_after_a_stop_with_new_files(spark, tmp_path):
+    root, folder, held = _staged_folder(spark, tmp_path, "contracts", parts=4)
+    out_years, out_alloc = str(tmp_path / "years"), str(tmp_path / "alloc")
+    contracts_stream.contract_years_stream(spark, root, out_years, max_files_per_trigger=1)
+    contracts_stream.cap_allocation_stream(spark, root, out_alloc, max_files_per_trigger=1)
+    _release(folder, held)
+    years = contracts_stream.contract_years_stream(spark, root, out_years, max_files_per_trigger=1)
+    alloc = contracts_stream.cap_allocation_stream(spark, root, out_alloc, max_files_per_trigger=1)
+    assert_same_rows(years.collect(), queries.contract_years(spark, data_dir("odd")).collect())
+    assert_same_rows(alloc.collect(), queries.cap_allocation(spark, data_dir("odd")).collect())
+
+
+def test_win_stream_resumes_after_a_stop_with_new_files(spark, tmp_path):
+    root, folder, held = _staged_folder(spark, tmp_path, "schedules", parts=4)
+    out = str(tmp_path / "wins")
+    schedules_stream.win_pct_stream(spark, root, out, max_files_per_trigger=1)
+    _release(folder, held)
+    wins = schedules_stream.win_pct_stream(spark, root, out, max_files_per_trigger=1)
+    assert_same_rows(wins.collect(), queries.win_pct_season(spark, data_dir("odd")).collect())
