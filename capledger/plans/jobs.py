@@ -7,6 +7,8 @@ under the shared work folder (``spark.checkpoint.dir`` on a cluster).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,18 @@ def read_audit(spark: SparkSession, path: str) -> DataFrame:
             .orderBy(F.asc_nulls_last("guaranteed"), F.asc("contract_id")))
 
 
+def _run_together(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions from driver threads and return their results.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    independent writes share the executors instead of each leaving them
+    idle during its last, narrow stages. The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(action) for action in actions]
+        return [f.result() for f in futures]
+
+
 def allocation_refresh(spark: SparkSession, root: str, out: str | None = None,
                        cfg: AllocationConfig = DEFAULT) -> DataFrame:
     """Build and write both allocation marts, the audit list and the win table.
@@ -54,41 +68,49 @@ def allocation_refresh(spark: SparkSession, root: str, out: str | None = None,
     The player-level cap allocation and the per-pick draft shares feed both
     marts, so each is written once to a staging folder and read back: the
     marts then start from those tables instead of recomputing the whole
-    branch, and the lineage stays short. Returns (output, rows) read back
-    from what was written.
+    branch, and the lineage stays short. Independent writes run side by
+    side. Returns (output, rows) read back from what was written.
     """
     out = out or output_dir(spark, "allocation_refresh", root)
     inp = Inputs(spark, root, cfg)
+    lookups = inp.lookups
+    # Read and size the lookup sheets before the threads start.
+    for sheet in ("contract_positions", "draft_positions", "draft_teams", "wins_teams"):
+        getattr(lookups, sheet)
     stage_alloc = os.path.join(out, "_stage", "cap_allocation")
     stage_shares = os.path.join(out, "_stage", "draft_capital_shares")
-    sinks.write_parquet(inp.allocation, stage_alloc)
-    sinks.write_parquet(inp.draft_shares, stage_shares)
-    allocation = spark.read.parquet(stage_alloc)
-    shares = spark.read.parquet(stage_shares)
-
     paths = {name: os.path.join(out, name) for name in (
         "capital_by_position_year", "capital_by_position_team_year",
         "contracts_missing_history", "win_pct_season")}
+    allocation_rows, share_rows = inp.allocation, inp.draft_shares
+    win_table = _ordered_win_table(inp)
+    _run_together(
+        lambda: sinks.write_parquet(allocation_rows, stage_alloc),
+        lambda: sinks.write_parquet(share_rows, stage_shares),
+        lambda: _write_audit(inp, paths["contracts_missing_history"]),
+        lambda: sinks.write_csv(win_table, paths["win_pct_season"]))
+
+    allocation = spark.read.parquet(stage_alloc)
+    shares = spark.read.parquet(stage_shares)
     # The marts are small (years x positions x franchises); they are written
     # in key order so the files read naturally.
     league = marts.capital_by_position_year(shares, allocation).orderBy("year", "position")
-    team = (marts.capital_by_position_team_year(shares, allocation, inp.lookups.draft_teams)
+    team = (marts.capital_by_position_team_year(shares, allocation, lookups.draft_teams)
             .orderBy("year", "position", F.asc_nulls_last("team")))
-    sinks.write_csv(league, paths["capital_by_position_year"])
-    sinks.write_csv(team, paths["capital_by_position_team_year"])
-    _write_audit(inp, paths["contracts_missing_history"])
-    sinks.write_csv(_ordered_win_table(inp), paths["win_pct_season"])
-
-    counts = [
-        ("capital_by_position_year",
-         sinks.read_csv(spark, paths["capital_by_position_year"], schemas.LEAGUE_MART).count()),
-        ("capital_by_position_team_year",
-         sinks.read_csv(spark, paths["capital_by_position_team_year"], schemas.TEAM_MART).count()),
-        ("contracts_missing_history",
-         spark.read.parquet(paths["contracts_missing_history"]).count()),
-        ("win_pct_season", sinks.read_csv(spark, paths["win_pct_season"], schemas.WIN_TABLE).count()),
-    ]
-    return spark.createDataFrame(counts, OUTPUT_ROWS_SCHEMA)
+    _run_together(lambda: sinks.write_csv(league, paths["capital_by_position_year"]),
+                  lambda: sinks.write_csv(team, paths["capital_by_position_team_year"]))
+
+    readers = {
+        "capital_by_position_year":
+            lambda: sinks.read_csv(spark, paths["capital_by_position_year"], schemas.LEAGUE_MART),
+        "capital_by_position_team_year":
+            lambda: sinks.read_csv(spark, paths["capital_by_position_team_year"], schemas.TEAM_MART),
+        "contracts_missing_history":
+            lambda: spark.read.parquet(paths["contracts_missing_history"]),
+        "win_pct_season": lambda: sinks.read_csv(spark, paths["win_pct_season"], schemas.WIN_TABLE),
+    }
+    counts = _run_together(*[lambda read=read: read().count() for read in readers.values()])
+    return spark.createDataFrame(list(zip(readers, counts)), OUTPUT_ROWS_SCHEMA)
 
 
 def contracts_audit_export(spark: SparkSession, root: str, out: str | None = None,
