@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -43,18 +44,36 @@ def file_schema(spark: SparkSession, path: str) -> StructType:
     return _CHECKED[key]
 
 
+def csv_path(root: str, name: str) -> str:
+    """Location of a table kept as CSV with a header row: ``<root>/<name>.csv``."""
+    return os.path.join(root, f"{name}.csv")
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: StructType | None = None,
                required: tuple[str, ...] | None = None) -> DataFrame:
     """Read ``name`` with its declared schema, failing on a missing required column.
 
-    The file footer is consulted first (no data is read) so that a column
-    absent from the data raises instead of being filled with NULLs.
+    The table is ``<name>.parquet``; a hand-made lookup sheet may instead be
+    ``<name>.csv`` with a header row. The stored column names are consulted
+    first (Parquet footers or the CSV header; no data is read) so that a
+    column absent from the data raises instead of being filled with NULLs.
     """
-    path = table_path(root, name)
     schema = schema or schemas.SCHEMAS[name]
     required = schemas.REQUIRED.get(name, ()) if required is None else required
-    check_columns(file_schema(spark, path), name, required)
+    path = table_path(root, name)
+    try:
+        stored = file_schema(spark, path)
+    except AnalysisException:
+        csv = csv_path(root, name)
+        try:
+            header = spark.read.option("header", True).csv(csv).schema
+        except AnalysisException:
+            raise FileNotFoundError(f"{name}: neither {path} nor {csv} exists") from None
+        check_columns(header, name, required)
+        return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
+                .option("mode", "FAILFAST").csv(csv))
+    check_columns(stored, name, required)
     return spark.read.schema(schema).parquet(path)
 
 

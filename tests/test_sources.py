@@ -22,3 +22,16 @@ def test_declared_schema_and_nan_on_entry(spark):
     assert contracts.where("isnan(guaranteed)").count() == 0
     picks = read_table(spark, data_dir("odd"), "draft_picks")
     assert picks.schema["pick"].dataType.simpleString() == "int"
+
+
+def test_lookup_sheet_as_csv(spark, tmp_path):
+    from capledger.sources.lookups import Lookups
+
+    src = spark.read.parquet(f"{data_dir('sf0.01')}/draft_teams.parquet")
+    src.coalesce(1).write.option("header", True).csv(str(tmp_path / "draft_teams.csv"))
+    sheet = Lookups(spark, str(tmp_path)).draft_teams
+    assert sheet.schema["TeamID"].dataType.simpleString() == "int"
+    assert sorted(map(tuple, sheet.collect())) == sorted(map(tuple, src.collect()))
+    src.drop("CapTeam").coalesce(1).write.option("header", True).csv(str(tmp_path / "bad" / "draft_teams.csv"))
+    with pytest.raises(MissingColumnsError):
+        read_table(spark, str(tmp_path / "bad"), "draft_teams")
