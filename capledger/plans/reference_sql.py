@@ -411,6 +411,16 @@ SELECT year, count(*) FILTER (WHERE otc_id = 0) AS rows,
          AS cap_share_of_players
 FROM players GROUP BY year"""
 
+# Rows of each output the whole load job writes.
+ALLOCATION_REFRESH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS output, CAST((SELECT count(*) FROM ({sql}) AS t) AS BIGINT) AS rows"
+    for name, sql in (
+        ("capital_by_position_year", CAPITAL_BY_POSITION_YEAR_SQL),
+        ("capital_by_position_team_year", CAPITAL_BY_POSITION_TEAM_YEAR_SQL),
+        ("contracts_missing_history", CONTRACTS_MISSING_HISTORY_SQL),
+        ("win_pct_season", WIN_PCT_SEASON_SQL),
+    ))
+
 # Every reference statement, by the name of the result it states.
 REFERENCE_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value
