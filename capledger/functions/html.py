@@ -19,13 +19,17 @@ ROW = r"(?is)<tr\b[^>]*>(.*?)(?=</tr\s*>|<tr\b|$)"
 CELL = r"(?is)<t[dh]\b[^>]*>(.*?)(?=</t[dh]\s*>|<t[dh]\b|$)"
 TAG = r"(?s)<[^>]*>"
 
-# Character entities decoded in cell text, as (entity, replacement); &amp;
-# comes last so that an escaped entity such as "&amp;lt;" stays "&lt;".
+# Named character entities decoded in cell text, as (entity, replacement).
+# Numeric references (&#8217; or &#x2019;) are decoded by rule instead.
+# &amp; comes last so that an escaped entity such as "&amp;lt;" stays "&lt;".
 ENTITIES = (
-    ("&nbsp;", " "), ("&#160;", " "), ("&lt;", "<"), ("&gt;", ">"),
-    ("&quot;", '"'), ("&#34;", '"'), ("&#39;", "'"), ("&apos;", "'"),
+    ("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
+    ("&ndash;", "\u2013"), ("&mdash;", "\u2014"), ("&lsquo;", "\u2018"), ("&rsquo;", "\u2019"),
+    ("&ldquo;", "\u201c"), ("&rdquo;", "\u201d"), ("&hellip;", "\u2026"), ("&middot;", "\u00b7"),
+    ("&copy;", "\u00a9"), ("&reg;", "\u00ae"), ("&deg;", "\u00b0"), ("&times;", "\u00d7"),
     ("&amp;", "&"),
 )
+NUMERIC_ENTITY = r"&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
 
 
 def has_table(html: Column) -> Column:
@@ -38,11 +42,35 @@ def first_table(html: Column) -> Column:
     return F.when(has_table(html), F.regexp_extract(html, FIRST_TABLE, 1))
 
 
+def _numeric_char(entity: Column) -> Column:
+    """The character a numeric reference stands for (code points up to U+FFFF).
+
+    The code point is written as four hex digits, read as two bytes and
+    decoded as UTF-16; other code points keep the reference unchanged.
+    """
+    body = F.regexp_extract(entity, NUMERIC_ENTITY, 1)
+    hex_digits = F.when(body.startswith("x") | body.startswith("X"),
+                        F.upper(F.substring(body, 2, 8))).otherwise(F.conv(body, 10, 16))
+    code = F.conv(hex_digits, 16, 10).cast("long")
+    in_plane = (code < 0xD800) | ((code > 0xDFFF) & (code <= 0xFFFF))
+    char = F.decode(F.unhex(F.lpad(hex_digits, 4, "0")), "UTF-16BE")
+    return F.when(in_plane, char).otherwise(entity)
+
+
+def decode_numeric_references(text: Column) -> Column:
+    """Replace each distinct numeric character reference in ``text`` by its character."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(NUMERIC_ENTITY), 0))
+    return F.aggregate(found, text, lambda acc, e: F.replace(acc, e, _numeric_char(e)))
+
+
 def cell_text(raw: Column) -> Column:
     """Cell text: inner tags removed, entities decoded, outer white space trimmed."""
     text = F.regexp_replace(raw, TAG, "")
-    for entity, char in ENTITIES:
+    for entity, char in ENTITIES[:-1]:
         text = F.replace(text, F.lit(entity), F.lit(char))
+    text = decode_numeric_references(text)
+    entity, char = ENTITIES[-1]
+    text = F.replace(text, F.lit(entity), F.lit(char))
     return F.regexp_replace(text, r"^[\s\u00a0]+|[\s\u00a0]+$", "")
 
 

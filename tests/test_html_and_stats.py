@@ -159,3 +159,13 @@ def test_regression_min_norm_on_collinear_design(spark):
     want = np.linalg.pinv(x) @ np.array([y for *_, y in data])
     assert fit["a"] == pytest.approx(want[1], rel=1e-6)
     assert fit["b"] == pytest.approx(want[2], rel=1e-6)
+
+
+def test_entities_match_parser(spark):
+    # Made-up page with named and numeric character references in its cells.
+    cells = ["A&amp;B", "&#8217;s", "&#x2019;x", "&lt;b&gt;", "5&nbsp;", "&ndash;&hellip;",
+             "&amp;lt;", "&#39;q&#34;", "  &#160;7&#160; ", "<i>it</i>&copy;"]
+    page = "<html><body><table><tr>" + "".join(f"<td>{c}</td>" for c in cells) + "</tr></table>"
+    pages = cases.chart_pages(spark, [(9, page)])
+    got = [tuple(r) for r in draft.html_table_extract(pages).orderBy("col_idx").collect()]
+    assert got == _brute_force_cells(9, page)
