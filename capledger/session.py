@@ -27,7 +27,7 @@ _WORK_DIR_KEY = "capledger.work.dir"
 # Version of the results the jobs write. It is part of every job and stream
 # folder name, so outputs and stream checkpoints written by a version whose
 # results differ are never picked up again; raise it when results change.
-RESULTS_VERSION = "3"
+RESULTS_VERSION = "4"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
