@@ -58,9 +58,13 @@ def _numeric_char(entity: Column) -> Column:
 
 
 def decode_numeric_references(text: Column) -> Column:
-    """Replace each distinct numeric character reference in ``text`` by its character."""
+    """Replace each distinct numeric character reference in ``text`` by its character.
+
+    Text without ``&#`` (nearly every cell) skips the search altogether.
+    """
     found = F.array_distinct(F.regexp_extract_all(text, F.lit(NUMERIC_ENTITY), 0))
-    return F.aggregate(found, text, lambda acc, e: F.replace(acc, e, _numeric_char(e)))
+    decoded = F.aggregate(found, text, lambda acc, e: F.replace(acc, e, _numeric_char(e)))
+    return F.when(text.contains("&#"), decoded).otherwise(text)
 
 
 def cell_text(raw: Column) -> Column:
