@@ -98,8 +98,9 @@ def test_odd_chart_pages(spark):
     assert spread[1] == (3, 2990.0, 2990.0) and spread[256] == (2, 440.0, 440.0)
 
 
-def test_approx_players_within_error(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_players_within_error(spark, folder):
+    root = data_dir(folder)
     approx = {(r.year, r.team): (r.players, r.rows)
               for r in queries.approx_players_by_team_year(spark, root).collect()}
     clean = queries.clean_contract_years(spark, root).where(

@@ -138,3 +138,12 @@ def test_win_stream_resumes_after_a_stop_with_new_files(spark, tmp_path):
     _release(folder, held)
     wins = schedules_stream.win_pct_stream(spark, root, out, max_files_per_trigger=1)
     assert_same_rows(wins.collect(), queries.win_pct_season(spark, data_dir("odd")).collect())
+
+
+def test_focus_report_runs_the_refresh_when_nothing_was_written(spark, tmp_path):
+    root = data_dir("odd")
+    out = str(tmp_path / "fresh")
+    report = jobs.cap_focus_report(spark, root, year=2018, position="QB", out=out)
+    expected = queries.cap_focus_breakdown(spark, root, year=2018, position="QB")
+    assert_same_rows(report.collect(), expected.collect(), ordered=True)
+    assert os.path.exists(os.path.join(out, "capital_by_position_team_year", "_SUCCESS"))
