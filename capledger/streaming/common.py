@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from capledger.session import job_folder
-from capledger.sources.readers import table_path
+from capledger.sources import schemas
+from capledger.sources.readers import check_columns, file_schema, table_path
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
@@ -17,9 +18,11 @@ def table_stream(spark: SparkSession, root: str, name: str, schema: StructType,
 
     A table stored as a folder of part files streams as a whole, new files
     arriving as new batches; a table stored as one file streams from its
-    parent folder, filtered to that file's name.
+    parent folder, filtered to that file's name. As for batch reads, the
+    files present at the start must hold the required columns.
     """
     path = table_path(root, name)
+    check_columns(file_schema(spark, path), name, schemas.REQUIRED.get(name, ()))
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

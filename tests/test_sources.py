@@ -57,3 +57,12 @@ def test_chart_from_saved_html_files(spark, tmp_path):
     chart_id = pages.where(F.col("url").endswith("chart.html")).first().page_id
     chart = {r.pick: r.fs_val for r in draft.pick_value_chart(pages, chart_id).collect()}
     assert chart[1] == 2990.0 and len(chart) == 256
+
+
+def test_stream_rejects_missing_required_column(spark, tmp_path):
+    from capledger.streaming.contracts_stream import contract_years_stream
+
+    src = spark.read.parquet(f"{data_dir('odd')}/contracts.parquet").drop("otc_id")
+    src.write.parquet(str(tmp_path / "contracts.parquet"))
+    with pytest.raises(MissingColumnsError):
+        contract_years_stream(spark, str(tmp_path), out=str(tmp_path / "out"))
