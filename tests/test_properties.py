@@ -92,3 +92,38 @@ def test_wide_table_rows_sum_to_one(spark, drawn):
     for r in marts.team_cap_share_wide(alloc).collect():
         assert math.isclose(sum(v for k, v in r.asDict().items() if k.startswith("cap_")), 1.0,
                             abs_tol=1e-9)
+
+
+game = st.tuples(st.sampled_from([2012, 2013, 2020, 2024, 2025]), st.sampled_from(["REG", "reg", "WC"]),
+                 st.sampled_from(["WAS", "CHI", "CLE", "TIE", "XXX"]),
+                 st.sampled_from(["WAS", "CHI", "DET"]),
+                 st.one_of(st.none(), st.integers(-3, 3)))
+
+
+@SETTINGS
+@given(st.lists(game, min_size=1, max_size=15))
+def test_win_table_matches_brute_force(spark, games):
+    from capledger.operators import outcomes
+
+    rows = [(f"g{i}", s, t, 1, None, h, a, None, None, r, 0, None)
+            for i, (s, t, h, a, r) in enumerate(games)]
+    df = spark.createDataFrame(rows, schemas.SCHEDULES)
+    got = sorted(((r.year, r.Team, round(r.win_pct, 12)) for r in outcomes.win_pct_season(
+        outcomes.game_outcomes(df), cases.wins_teams(spark)).collect()), key=str)
+    counts = defaultdict(lambda: [0, 0, 0])
+    for s, t, h, a, r in games:
+        if not (2013 <= s <= 2024 and t == "REG"):
+            continue
+        if r is not None and r > 0:
+            counts[(h, s)][0] += 1
+            counts[(a, s)][1] += 1
+        elif r is not None and r < 0:
+            counts[(a, s)][0] += 1
+            counts[(h, s)][1] += 1
+        else:
+            counts[(h, s)][2] += 1
+            counts[(a, s)][2] += 1
+    names = {"WAS": "Commanders", "CHI": "Bears", "CLE": "Browns", "DET": "Lions"}
+    want = sorted(((s, names.get(team), round((w + 0.5 * t) / (w + l + t), 12))
+                   for (team, s), (w, l, t) in counts.items() if team != "TIE" and w + l >= 1), key=str)
+    assert got == want
