@@ -54,3 +54,13 @@ def test_unmapped_codes_include_null_and_case_variants(spark):
     assert sources <= {"contract_position", "draft_position", "draft_team", "wins_team", "cap_team"}
     positions = {r.code for r in report.where(F.col("source") == "contract_position").collect()}
     assert None in positions and "KR" in positions
+
+
+def test_latest_games_is_idempotent(spark):
+    from capledger.operators.schedules import schedules_latest
+    from capledger.sources.readers import read_schedules
+
+    once = schedules_latest(read_schedules(spark, data_dir("odd")))
+    twice = schedules_latest(once)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+    assert once.count() == once.select("game_id").distinct().count()
