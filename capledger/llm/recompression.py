@@ -11,7 +11,7 @@ which bounds how far the border can reach.
 Each stretch of text then offers the start of one of its symbols, with the words
 after it, as an anchor. Equal passages of a window's length always offer a common
 anchor, so only text around anchors that several documents share is compared
-window by window.
+window by window, under 80-bit names.
 """
 
 from __future__ import annotations
@@ -155,11 +155,16 @@ def _window_rows(window: int):
                 np.add.at(change, places + 1, -1)
                 starts = np.flatnonzero(np.cumsum(change[:-1]) > 0)
                 starts = starts[starts + window <= words.first[1:][text[starts]]]
-                whole = np.flatnonzero(words.counts >= window)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.append(span_hashes(names, starts, starts + window), _whole(names, words, 0)[whole]).view(np.int64)),
-                    pa.array(np.append(span_hashes(names, starts, starts + window, 1), _whole(names, words, 1)[whole]).view(np.int64)),
-                    piece.column("doc_id").take(pa.array(np.append(text[starts], whole)))], names=["name", "check", "doc_id"])
+                near = np.zeros(len(words.counts), dtype=bool)
+                near[shared_rows] = True
+                whole = np.flatnonzero(near)
+                text = np.append(text[starts], whole)
+                name = np.append(span_hashes(names, starts, starts + window), _whole(names, words, 0)[whole])
+                check = np.append(span_hashes(names, starts, starts + window, 1), _whole(names, words, 1)[whole])
+                _, once = np.unique(name ^ mix(text.astype(np.uint64)), return_index=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(name[once].view(np.int64)), pa.array(check[once].astype(np.uint16).view(np.int16)),
+                     piece.column("doc_id").take(pa.array(text[once]))], names=["name", "check", "doc_id"])
 
     return run
 
@@ -175,14 +180,15 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     loses nothing and removes nothing. ``window`` is at least 15. Input columns
     named like the new ones are replaced.
     """
-    texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
-    marks = texts.mapInArrow(_anchor_rows(window), "anchor long, doc_id long")
+    marks = documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(
+        _anchor_rows(window), "anchor long, doc_id long")
     shared = marks.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     near = marks.join(shared.hint("shuffle_hash"), "anchor").groupBy("doc_id").agg(
         F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("doc_id") > F.col("first"), F.col("anchor"))).alias("copied"))
-    windows = texts.join(near.hint("shuffle_hash"), "doc_id").mapInArrow(
-        _window_rows(window), "name long, check long, doc_id long")
-    first = windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    # Left joins from the same columns as the last step's, so that the texts are shuffled once for all of them.
+    windows = documents.join(near.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "shared", "copied").mapInArrow(
+        _window_rows(window), "name long, check smallint, doc_id long")
+    first = windows.groupBy("name", "check").agg(F.min("doc_id").alias("first"))
     repeated = windows.join(first.hint("shuffle_hash"), ["name", "check"]).where("doc_id > first").groupBy("doc_id").agg(
         F.collect_set("name").alias("repeated"))
 
