@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,7 +130,7 @@ def _anchor_rows(window: int):
 def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All values of a list column as unsigned hashes, and the row of each."""
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    sizes = np.nan_to_num(pa.compute.list_value_length(column).to_numpy(zero_copy_only=False)).astype(np.int64)
+    sizes = np.nan_to_num(pc.list_value_length(column).to_numpy(zero_copy_only=False)).astype(np.int64)
     return values, np.repeat(np.arange(len(column)), sizes)
 
 
@@ -169,12 +170,13 @@ def _window_rows(window: int):
     return run
 
 
-def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
+def without_repeats(documents: DataFrame, window: int = 50, keep_untouched: bool = False) -> DataFrame:
     """``documents`` without their texts, with ``kept_text``, ``n_words`` and ``n_removed``.
 
     A word goes when a window of ``window`` consecutive words around it also
     stands in a document with a smaller ``doc_id``; windows are judged on the
-    texts as they came. ``kept_text`` holds the other words, joined by one space.
+    texts as they came. ``kept_text`` holds the other words, joined by one space;
+    with ``keep_untouched`` a text that loses no word keeps its own white space.
     Null and empty texts have no words. Rows with equal ``doc_id`` are one
     document here and remove nothing from each other; a row without ``doc_id``
     loses nothing and removes nothing. ``window`` is at least 15. Input columns
@@ -212,7 +214,10 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
         sizes = np.append(0, np.cumsum(keep))[np.append(0, end + 1)[words.first]]
         data = np.frombuffer(joined, dtype=np.uint8)[keep]
         count = np.bincount(text[removed], minlength=len(words.counts))
-        return {"kept_text": _texts(data, sizes), "n_words": pa.array(words.counts.astype(np.int64)),
+        kept = _texts(data, sizes)
+        if keep_untouched:
+            kept = pc.if_else(pa.array(count > 0), kept, pc.fill_null(batch.column("text"), "").cast(pa.string()))
+        return {"kept_text": kept, "n_words": pa.array(words.counts.astype(np.int64)),
                 "n_removed": pa.array(count.astype(np.int64))}
 
     return add_columns(documents.join(repeated.hint("shuffle_hash"), "doc_id", "left"), compute,
