@@ -30,7 +30,7 @@ def strict_int(text: Column) -> Column:
     ``' 2017'`` or ``'2017.0'`` are not such text and give NULL, as does a
     number outside the integer range.
     """
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def rename_values(c: Column, renames: Iterable[tuple[str, str]]) -> Column:

@@ -44,12 +44,17 @@ def contract_years(contracts: DataFrame, cfg: AllocationConfig = DEFAULT) -> Dat
 
 def clean_contract_years(years: DataFrame, contract_positions: DataFrame,
                          cfg: AllocationConfig = DEFAULT) -> DataFrame:
-    """Seasons in range, current team names and position groups, de-duplicated.
+    """The rows of :func:`named_contract_years`, de-duplicated."""
+    return named_contract_years(years, contract_positions, cfg).dropDuplicates(list(CLEAN_COLUMNS))
+
+
+def named_contract_years(years: DataFrame, contract_positions: DataFrame,
+                         cfg: AllocationConfig = DEFAULT) -> DataFrame:
+    """Seasons in range, with current team names and position groups.
 
     Raw position codes are matched exactly (a NULL code only matches a NULL
     sheet entry); an unmatched code becomes a NULL group and a code listed
-    k times yields k rows, which the final de-duplication collapses when
-    the groups agree.
+    k times yields k rows, which de-duplication collapses when the groups agree.
     """
     typed = (years
              .select("player", "otc_id", strict_int(F.col("year")).alias("year"),
@@ -59,7 +64,7 @@ def clean_contract_years(years: DataFrame, contract_positions: DataFrame,
     sheet = contract_positions.select(F.col("contracts_data_position").alias("_code"),
                                       F.col("position_mapping").alias("position"))
     mapped = typed.join(sheet, typed["raw_position"].eqNullSafe(sheet["_code"]), "left")
-    return mapped.select(*CLEAN_COLUMNS).dropDuplicates(list(CLEAN_COLUMNS))
+    return mapped.select(*CLEAN_COLUMNS)
 
 
 def player_year_counts(clean: DataFrame) -> DataFrame:

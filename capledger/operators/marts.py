@@ -32,7 +32,10 @@ def _league_sides(shares: DataFrame, allocation: DataFrame) -> tuple[DataFrame,
 def capital_by_position_year(shares: DataFrame, allocation: DataFrame) -> DataFrame:
     """League mart driven by drafted positions: cap-only pairs (VDU among them) are absent."""
     draft, cap = _league_sides(shares, allocation)
-    return draft.join(cap, ["year", "position"], "left").select(*LEAGUE_MART_COLUMNS)
+    # Null-safe keys keep Spark from filtering one side's input, so both uses of it share one scan.
+    same = draft["year"].eqNullSafe(cap["year"]) & draft["position"].eqNullSafe(cap["position"])
+    return draft.join(cap, same, "left").select(
+        draft["year"], draft["position"], "draft_pct_lg", "cap_pct_team", "cap_pct_lg")
 
 
 def capital_by_position_year_full(shares: DataFrame, allocation: DataFrame) -> DataFrame:
@@ -144,6 +147,25 @@ def allocation_vs_wins(wide: DataFrame, win_table: DataFrame,
     lower-case cap names find no win row.
     """
     wins = win_table.select(F.col("year").alias("_year"), F.col("Team").alias("_name"), "win_pct")
-    joined = wide.join(wins, (wide["year"] == wins["_year"]) & (wide["team"] == wins["_name"]))
+    joined = wide.join(wins, wide["year"].eqNullSafe(wins["_year"]) & wide["team"].eqNullSafe(wins["_name"]))
     share_cols = [c for c in wide.columns if c.startswith("cap_")]
     return joined.select("year", "team", "win_pct", *share_cols)
+
+
+def win_pct_vs_draft_capital(shares: DataFrame, win_table: DataFrame,
+                             cfg: AllocationConfig = DEFAULT) -> DataFrame:
+    """Each franchise's draft capital next to its win percentage in that season and every later one.
+
+    The draft side has one row per year and franchise, with its share of the
+    league's draft value in all and by position group; both sides are small
+    before they meet.
+    """
+    pos, share = F.col("position"), F.col("draft_pct_lg")
+    groups = list(cfg.position_groups)
+    sums = [sum_or_zero(F.when(pos == F.lit(g), share)).alias(f"draft_{g.lower()}") for g in groups]
+    other = F.when(pos.isNull() | ~pos.isin(groups), share)
+    drafts = (shares.where(F.col("CapTeam").isNotNull()).groupBy("year", F.col("CapTeam").alias("team"))
+              .agg(sum_or_zero(share).alias("draft_pct_lg"), *sums, sum_or_zero(other).alias("draft_unmapped")))
+    wins = win_table.select(F.col("year").alias("season"), F.col("Team").alias("_name"), "win_pct")
+    joined = drafts.join(wins, (drafts["team"] == wins["_name"]) & (wins["season"] >= drafts["year"]))
+    return joined.select("year", "team", "season", *drafts.columns[2:], "win_pct")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from capledger.config import DEFAULT, AllocationConfig
+
 
 def sheet_summary(sheet: DataFrame, name: str, key: str, target_null: F.Column) -> DataFrame:
     """(sheet, rows, duplicate_keys, null_targets) of one lookup sheet."""
@@ -77,7 +79,8 @@ def unmapped_codes_report(contracts: DataFrame, draft_picks: DataFrame, schedule
     return out
 
 
-def placeholder_id_share(allocation: DataFrame, placeholder_id: int = 0) -> DataFrame:
+def placeholder_id_share(allocation: DataFrame, placeholder_id: int = 0,
+                         cfg: AllocationConfig = DEFAULT) -> DataFrame:
     """Per year: player rows and cap share carried by the placeholder player id.
 
     ``rows`` and ``cap_share`` cover the placeholder's player rows;
@@ -85,7 +88,7 @@ def placeholder_id_share(allocation: DataFrame, placeholder_id: int = 0) -> Data
     (residual rows excluded) of the year. One aggregation with partial
     sums, however many rows the placeholder holds.
     """
-    is_player = F.col("otc_id").isNotNull() | (F.col("player") != F.lit("vet_deadcap_other_alloc"))
+    is_player = F.col("otc_id").isNotNull() | (F.col("player") != F.lit(cfg.residual_player))
     hot = is_player & F.coalesce(F.col("otc_id") == F.lit(placeholder_id), F.lit(False))
     share = F.col("cap_pct_team")
     # Conditional aggregates instead of a row filter, so no filter is pushed

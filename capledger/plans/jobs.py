@@ -19,7 +19,7 @@ from capledger.config import DEFAULT, AllocationConfig
 from capledger.operators import contracts as cap
 from capledger.operators import marts, outcomes
 from capledger.plans.inputs import Inputs
-from capledger.session import job_folder
+from capledger.session import job_folder, saved
 from capledger.sources import schemas, sinks
 
 OUTPUT_ROWS_SCHEMA = StructType([StructField("output", StringType()),
@@ -66,8 +66,8 @@ def allocation_refresh(spark: SparkSession, root: str, out: str | None = None,
     """Build and write both allocation marts, the audit list and the win table.
 
     The player-level cap allocation and the per-pick draft shares feed both
-    marts, so each is written once to a staging folder and read back: the
-    marts then start from those tables instead of recomputing the whole
+    marts, so each is computed once and kept in the shared checkpoint folder: the
+    marts then start from those rows instead of recomputing the whole
     branch, and the lineage stays short. Independent writes run side by
     side. Returns (output, rows) read back from what was written.
     """
@@ -77,21 +77,17 @@ def allocation_refresh(spark: SparkSession, root: str, out: str | None = None,
     # Read and size the lookup sheets before the threads start.
     for sheet in ("contract_positions", "draft_positions", "draft_teams", "wins_teams"):
         getattr(lookups, sheet)
-    stage_alloc = os.path.join(out, "_stage", "cap_allocation")
-    stage_shares = os.path.join(out, "_stage", "draft_capital_shares")
     paths = {name: os.path.join(out, name) for name in (
         "capital_by_position_year", "capital_by_position_team_year",
         "contracts_missing_history", "win_pct_season")}
     allocation_rows, share_rows = inp.allocation, inp.draft_shares
     win_table = _ordered_win_table(inp)
-    _run_together(
-        lambda: sinks.write_parquet(allocation_rows, stage_alloc),
-        lambda: sinks.write_parquet(share_rows, stage_shares),
+    allocation, shares, *_ = _run_together(
+        lambda: saved(allocation_rows),
+        lambda: saved(share_rows),
         lambda: _write_audit(inp, paths["contracts_missing_history"]),
         lambda: sinks.write_csv(win_table, paths["win_pct_season"]))
 
-    allocation = spark.read.parquet(stage_alloc)
-    shares = spark.read.parquet(stage_shares)
     # The marts are small (years x positions x franchises); they are written
     # in key order so the files read naturally.
     league = marts.capital_by_position_year(shares, allocation).orderBy("year", "position")

@@ -8,6 +8,8 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from capledger.config import DEFAULT, AllocationConfig
@@ -202,7 +204,10 @@ def capital_by_position_team_year_with_id(spark: SparkSession, root: str) -> Dat
 def cap_focus_breakdown(spark: SparkSession, root: str, year: int | None = None,
                         position: str | None = None) -> DataFrame:
     """One year's and position's cap share per team against its other positions."""
-    return marts.cap_focus_breakdown(capital_by_position_team_year(spark, root), year, position)
+    year = DEFAULT.focus_year if year is None else year
+    inp = Inputs(spark, root, replace(DEFAULT, first_year=year, last_year=year))  # reads that season only
+    mart = marts.capital_by_position_team_year(inp.draft_shares, inp.allocation, inp.lookups.draft_teams)
+    return marts.cap_focus_breakdown(mart, year, position)
 
 
 def cap_focus_all_years(spark: SparkSession, root: str) -> DataFrame:
@@ -215,6 +220,11 @@ def team_cap_share_wide(spark: SparkSession, root: str) -> DataFrame:
     return marts.team_cap_share_wide(Inputs(spark, root).allocation)
 
 
+def win_pct_vs_draft_capital(spark: SparkSession, root: str) -> DataFrame:
+    """Each franchise's draft capital by position group next to its win percentage from that season on."""
+    return marts.win_pct_vs_draft_capital(Inputs(spark, root).draft_shares, win_pct_season(spark, root))
+
+
 def allocation_vs_wins(spark: SparkSession, root: str) -> DataFrame:
     """Team-year cap shares joined to regular-season win percentage."""
     inp = Inputs(spark, root)

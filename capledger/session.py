@@ -6,7 +6,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from runtime
 # sizes and splits skewed shuffle partitions (the placeholder player id and
@@ -27,7 +27,7 @@ _WORK_DIR_KEY = "capledger.work.dir"
 # Version of the results the jobs write. It is part of every job and stream
 # folder name, so outputs and stream checkpoints written by a version whose
 # results differ are never picked up again; raise it when results change.
-RESULTS_VERSION = "4"
+RESULTS_VERSION = "5"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
@@ -56,7 +56,7 @@ def work_dir(spark: SparkSession) -> str:
         return chosen
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if not shared:
-        if not spark.conf.get("spark.master", "local").startswith("local"):
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
         shared = tempfile.mkdtemp(prefix="capledger-")
@@ -64,6 +64,14 @@ def work_dir(spark: SparkSession) -> str:
     return shared
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in the shared checkpoint folder, so lost executors lose nothing."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_dir(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def job_folder(spark: SparkSession, kind: str, job: str, root: str) -> str:
     """Folder of one job's outputs (or one stream's checkpoint), per input folder.
 
@@ -71,7 +79,8 @@ def job_folder(spark: SparkSession, kind: str, job: str, root: str) -> str:
     folder and :data:`RESULTS_VERSION`, so a restart of the same job on the
     same inputs finds its earlier progress and nothing else does.
     """
-    key = f"{os.path.abspath(root)}|{RESULTS_VERSION}"
+    place = root if "://" in root else os.path.abspath(root)
+    key = f"{place}|{RESULTS_VERSION}"
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return os.path.join(work_dir(spark), kind, f"{job}-{tag}")
 

@@ -91,9 +91,9 @@ SCHEMAS: dict[str, StructType] = {
 
 # Columns each job cannot run without; a read fails when one is missing.
 REQUIRED: dict[str, tuple[str, ...]] = {
-    "contracts": ("contract_id", "player", "gsis_id", "otc_id", "position", "cols"),
+    "contracts": ("contract_id", "player", "gsis_id", "otc_id", "position", "year_signed", "guaranteed", "cols"),
     "draft_picks": ("season", "pick", "team", "position"),
-    "schedules": ("season", "game_type", "home_team", "away_team", "result", "week"),
+    "schedules": ("game_id", "loaded_at", "season", "game_type", "home_team", "away_team", "result", "week"),
     "chart_pages": ("page_id", "html"),
     "contract_positions": ("contracts_data_position", "position_mapping"),
     "draft_positions": ("draft_data_position", "position_mapping"),

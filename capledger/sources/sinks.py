@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row; NULL is written as an empty field."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """CSV with a header row; NULL is written as an empty field, and text keeps its outer spaces."""
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

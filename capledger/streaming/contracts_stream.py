@@ -51,10 +51,10 @@ def cap_allocation_stream(spark: SparkSession, root: str, out: str | None = None
     """Keep the player-level cap allocation current as contracts arrive.
 
     The allocation depends only on the distinct cleaned player-year rows,
-    so the stream keeps exactly those: streaming de-duplication (its keys
-    held in the checkpointed state store) emits each cleaned row the first
-    time it is seen. Each batch's new rows are written under
-    ``year=<y>/batch=<id>``, which a replayed batch simply rewrites.
+    so the stream keeps each batch's distinct rows under
+    ``year=<y>/batch=<id>``, which a replayed batch simply rewrites. Rows that
+    several batches brought are made distinct when they are read, so the
+    stream itself holds no state.
 
     Every step of the allocation (counts per player-year, residual per
     team-year) stays within one season, so after a batch only the seasons
@@ -68,16 +68,23 @@ def cap_allocation_stream(spark: SparkSession, root: str, out: str | None = None
     checkpoint = os.path.join(base, "checkpoint")
     positions = load_lookup(spark, root, "contract_positions", cfg)
     contracts = table_stream(spark, root, "contracts", CONTRACTS_STREAM_SCHEMA, max_files_per_trigger)
-    clean = cap.clean_contract_years(cap.contract_years(contracts, cfg), positions, cfg)
+    clean = cap.named_contract_years(cap.contract_years(contracts, cfg), positions, cfg)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.distinct().persist()
+        try:
+            _publish_rows(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _publish_rows(batch: DataFrame, batch_id: int) -> None:
         years = sorted(r.year for r in batch.select("year").distinct().collect())
         if not years:
             return
         (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("year", "batch").parquet(kept))
         rows = (spark.read.schema(_kept_schema(batch)).parquet(kept)
-                .where(F.col("year").isin(years)).select(*cap.CLEAN_COLUMNS))
+                .where(F.col("year").isin(years)).select(*cap.CLEAN_COLUMNS).distinct())
         allocation = cap.cap_allocation_from(cap.split_cap_share(rows, cfg),
                                              cap.residual_cap(rows), cfg)
         (allocation.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -7,6 +7,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from capledger.config import DEFAULT, AllocationConfig
 from capledger.operators import outcomes
@@ -15,53 +16,55 @@ from capledger.sources import schemas
 from capledger.sources.lookups import load_lookup
 from capledger.streaming.common import job_dir, run_until_caught_up, table_stream
 
+BUCKETS = 64  # parts of the games table that a batch can replace on their own
+
 
 def schedules_upsert_stream(spark: SparkSession, root: str, out: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving schedule rows into a games table keyed by game_id.
 
-    The stored table is partitioned by season. A batch touches the seasons
-    of its rows and the seasons where its games were stored before; only
-    those seasons are merged again: stored rows of those seasons plus the
-    batch, reduced to the row with the greatest ``loaded_at`` per game.
-    The merged rows go to a staging folder first (a table cannot be
-    overwritten while it is read), then replace just those season
-    partitions. The merge is a max per key, so it does not depend on
-    arrival order and a batch replayed after a failure leaves the same
-    table. Seasons are a bounded list the driver may hold. Returns the
-    stored table.
+    Games are spread over a fixed number of buckets by a hash of their id,
+    which never changes. A batch writes new versions of the buckets that it
+    touches, named after the batch, from the newest earlier versions and its own
+    rows, and overwrites nothing that another batch wrote. A batch that is
+    replayed after a stop therefore finds the same earlier versions and leaves
+    the same table. Readers take the newest version of each bucket; older ones can
+    be removed at any time. Returns the stored table.
     """
     base = out or job_dir(spark, "schedules_upsert_stream", root)
-    games_path, staging = os.path.join(base, "games"), os.path.join(base, "staging")
-    checkpoint = os.path.join(base, "checkpoint")
+    games_path, checkpoint = os.path.join(base, "games"), os.path.join(base, "checkpoint")
     games = table_stream(spark, root, "schedules", schemas.SCHEDULES, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = _read_games(spark, games_path)
-        moved = stored.join(batch.select("game_id").distinct(), "game_id", "left_semi")
-        seasons = sorted({r.season for r in batch.select("season").union(moved.select("season"))
-                          .distinct().collect()}, key=lambda v: (v is None, v))
-        if not seasons:
-            return
-        affected = stored.where(F.col("season").isin([v for v in seasons if v is not None])
-                                | (F.col("season").isNull() if None in seasons else F.lit(False)))
-        merged = latest_by_key(affected.unionByName(batch), "game_id", "loaded_at")
-        merged.write.mode("overwrite").parquet(staging)
-        (spark.read.schema(schemas.SCHEDULES).parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(games_path))
+        batch = batch.withColumn("bucket", F.pmod(F.xxhash64("game_id"), F.lit(BUCKETS)).cast("int")).persist()
+        try:
+            buckets = [row.bucket for row in batch.select("bucket").distinct().collect()]
+            if not buckets:
+                return
+            stored = _newest_versions(spark, games_path, before=batch_id).where(F.col("bucket").isin(buckets))
+            merged = latest_by_key(stored.unionByName(batch), "game_id", "loaded_at")
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(games_path, f"version={batch_id}"))
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(games.writeStream.option("checkpointLocation", checkpoint)
                         .foreachBatch(merge))
-    return _read_games(spark, games_path)
+    return _newest_versions(spark, games_path).drop("bucket")
 
 
-def _read_games(spark: SparkSession, path: str) -> DataFrame:
-    """The stored games table in the schedules column order (empty before the first batch)."""
+def _newest_versions(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Rows of each bucket's newest version (older than ``before``); none if nothing is stored yet."""
+    schema = StructType([*schemas.SCHEDULES.fields, StructField("version", LongType()), StructField("bucket", IntegerType())])
     try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schemas.SCHEDULES)
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in schemas.SCHEDULES.fields])
+        stored = spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], schema)
+    if before is not None:
+        stored = stored.where(F.col("version") < before)
+    newest = stored.groupBy("bucket").agg(F.max("version").alias("version"))  # one row per bucket
+    return stored.join(F.broadcast(newest), ["bucket", "version"]).select(*schemas.SCHEDULES.fieldNames(), "bucket")
 
 
 def win_pct_stream(spark: SparkSession, root: str, out: str | None = None,
