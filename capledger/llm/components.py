@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frames import saved
+from ..session import saved
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Helpers that the text operators share: new columns from whole texts, and saved tables."""
+"""New columns from whole texts, in batches of bounded size."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from ..session import work_dir
 from .words import text_slices
 
 
@@ -34,10 +33,3 @@ def add_columns(rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping[str
 
     return rows.mapInArrow(run, StructType([*kept, *made.fields]))
 
-
-def saved(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once and kept in the shared checkpoint folder, so lost executors lose nothing."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(work_dir(rows.sparkSession))
-    return rows.checkpoint()

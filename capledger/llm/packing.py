@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .frames import saved
+from ..session import saved
 from .words import text_slices
 
 KNOWN_WORDS = 400_000  # words whose ids a worker remembers before it starts afresh

@@ -119,8 +119,9 @@ def learn_rules(values: np.ndarray, poor: np.ndarray, most: int = 12) -> list[Ru
     ``values`` has a row per text and a column per measure.
     """
     rules: list[Rule] = []
+    misses = 0
     for turn in range(most):
-        if poor.sum() < 5:
+        if poor.sum() < 5 or misses == 3:  # each of three ways to set rows aside has failed
             break
         unseen = (np.arange(len(poor)) + turn) % 3 == 0
         rule: Rule = ()
@@ -139,7 +140,9 @@ def learn_rules(values: np.ndarray, poor: np.ndarray, most: int = 12) -> list[Ru
         rule = max((rule[:n] for n in range(len(rule), 0, -1)), key=worth, default=())
         caught = _caught(rule, values)
         if not rule or poor[caught & unseen].sum() < SURE * max(1, (caught & unseen).sum()) or poor[caught].sum() < SURE * caught.sum():
-            break
+            misses += 1
+            continue
+        misses = 0
         rules.append(rule)
         values, poor = values[~caught], poor[~caught]
     return rules

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .frames import saved
+from ..session import saved
 
 BLOCK_ROWS = 200_000  # rows of a shard that one task orders
 

@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import saved
 from .components import components
-from .frames import add_columns, saved
+from .frames import add_columns
 from .words import joined_words, split_words
 
 HASH_SEED = 42
