@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import json
 import os
 import re
 import zlib
@@ -20,63 +21,95 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from ..session import saved
 from .words import text_slices
 
-KNOWN_WORDS = 400_000  # words whose ids a worker remembers before it starts afresh
+KNOWN_PIECES = 400_000  # pieces whose ids a worker remembers before it starts afresh
 RANKED_ROWS = 200_000  # pieces of one length that one task ranks
-UNCLEAR_SPACE = re.compile("[\x1c-\x1f\x85]")  # white space to Python, but not to every tokenizer
+# Characters that lower-casing alone normalizes, without the signs that are white space to Python only.
+CLEAR = re.compile(r"[\0-\x1b\x20-\x84\x86-\u02ff\u2010-\u2027]*")
 
 
-class WordEncoder:
-    """Ids of whole texts under a tokenizer that drops white space, remembering each word's ids."""
+class PieceEncoder:
+    """Ids of whole texts under a BPE tokenizer with lower case, dropped white space and word ends.
+
+    Such a tokenizer splits a text into pieces and encodes each alone, so a
+    worker remembers the ids of pieces and encodes the new ones of a batch in one
+    call. Texts with unclear characters, and all texts under a tokenizer of
+    another kind, go through the tokenizer as they are.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if UNCLEAR_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        words = text.split()
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
+        self.split = None
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        normal = [part["type"] for part in (parts["normalizer"] or {}).get("normalizers", [])]
+        first, *others = (parts["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        kinds = [first.get("type"), first.get("behavior"), first.get("invert"), *(part["type"] for part in others)]
+        word_end = parts["model"].get("end_of_word_suffix")
+        if word_end and normal == ["NFC", "Replace", "Lowercase"] and kinds == ["Split", "Removed", True, "ByteLevel"]:
+            self.split = regex.compile(first["pattern"]["Regex"]).findall
+            self.pieces = Tokenizer(self.tokenizer.model)
+            self.pieces.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.closes = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+            self.closes[[number for token, number in parts["model"]["vocab"].items() if token.endswith(word_end)]] = True
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [self._pieces(text) for text in texts]
+        if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-            new = list(dict.fromkeys(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        known = self.known
+        self._learn(list({piece for pieces in split if pieces for piece in pieces if piece not in known}))
+        return [self._whole(text) if pieces is None else b"".join(map(known.__getitem__, pieces))
+                for text, pieces in zip(texts, split)]
+
+    def _pieces(self, text: str) -> list[str] | None:
+        """The pieces of a text, or None where only the tokenizer itself can tell; ``<|`` begins special tokens."""
+        return self.split(text.lower()) if self.split and CLEAR.fullmatch(text) and "<|" not in text else None
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _learn(self, new: list[str]) -> None:
+        ids = np.array(self.pieces.encode_batch_fast([" ".join(new)])[0].ids if new else [], dtype="<u4")
+        ends = (4 * np.flatnonzero(self.closes[ids]) + 4).tolist() if new else []
+        data = ids.tobytes()
+        self.known.update((piece, data[start:end]) for piece, start, end in zip(new, [0, *ends], ends))
 
 
 @functools.cache
-def word_encoder(path: str) -> WordEncoder:
+def piece_encoder(path: str) -> PieceEncoder:
     """One encoder per process, so that tasks which follow each other share what it remembers."""
-    return WordEncoder(path)
+    return PieceEncoder(path)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids: bool = False) -> DataFrame:
     """Pieces of each document's ids, closed by ``end_id``: doc_id, start, length, ids_crc32, doc_tokens.
 
-    ``tokenizer`` is the path of a tokenizers file whose tokenizer drops white
-    space. With ``keep_ids`` the ids themselves follow as ``ids``. A null text
+    ``tokenizer`` is the path of a tokenizers file. With ``keep_ids`` the ids themselves follow as ``ids``. A null text
     counts as empty; its only piece holds ``end_id``.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
     fields = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * keep_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = piece_encoder(tokenizer)
         for batch in batches:
             for piece in text_slices(batch):
                 rows = []
-                for doc_id, text in zip(piece.column("doc_id").to_pylist(), piece.column("text").to_pylist()):
-                    ids = encoder.encode(text or "") + end
+                texts = [text or "" for text in piece.column("text").to_pylist()]
+                for doc_id, ids in zip(piece.column("doc_id").to_pylist(), encoder.encode(texts)):
+                    ids += end
                     for start in range(0, len(ids), 4 * capacity):
                         part = ids[start : start + 4 * capacity]
                         rows.append((doc_id, start // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4, part)[: 5 + keep_ids])

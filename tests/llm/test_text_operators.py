@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -100,13 +101,22 @@ def test_packing(documents, nothing):
     for pieces in sequences.values():
         ends = np.cumsum([length for _, length in sorted(pieces)])
         assert [offset for offset, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 64
-    tokenizer = packing.word_encoder(path).tokenizer
+    tokenizer = packing.piece_encoder(path).tokenizer
     for i, text in enumerate(TEXTS):
         ids = np.frombuffer(b"".join(texts[i][start] for start in sorted(texts[i])), dtype="<u4").tolist()
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     assert packing.packed(packing.token_pieces(nothing, path, 64, end_id=1), 64).collect() == []
 
 
+def test_pieces_encode_like_the_tokenizer():
+    encoder = packing.piece_encoder(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    signs = [*map(chr, range(0x300)), *"''''sSTtlLdD12 \u2013\u2019\u2000\u3000\u03a3\u03c3e\u0301\u4e2d<|>", "<|endoftext|>", "'ll", "'S"]
+    choose = random.Random(3).choices
+    texts = ["", "'", "x" * 5000, *("".join(choose(signs, k=size % 40)) for size in range(4000))]  # made up for the test
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert encoder.encode(texts) == [np.array(found.ids, dtype="<u4").tobytes() for found in expected]
+
+
 def test_byte_pairs(documents):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken")
     own = bpe.encoder(path)
