@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from .words import text_slices
@@ -33,3 +34,12 @@ def add_columns(rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping[str
 
     return rows.mapInArrow(run, StructType([*kept, *made.fields]))
 
+
+
+def among_lowest(key: str, rows: int, total: Column | int) -> Column:
+    """Whether the hash of ``key`` is low enough to be among the lowest ``rows`` of ``total`` different keys.
+
+    About twice as many pass. A sample of the lowest hashes is then ranked from few
+    rows, not from ``rows`` of every partition. All pass where ``total`` is small.
+    """
+    return F.xxhash64(key) / 2.0**64 + 0.5 <= F.lit(2.0 * rows) / F.greatest(F.lit(total), F.lit(1))

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .frames import add_columns
+from .frames import add_columns, among_lowest
 from .linear import fit_hinge
 from .words import text_bytes
 
@@ -93,7 +93,10 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     """
     known = labelled.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= ROWS_PER_LANGUAGE).select("doc_id")
+    totals = known.groupBy("lang").agg(F.count("*").alias("total"))  # a row per language, like the model
+    candidates = known.select("doc_id", "lang").join(F.broadcast(totals), "lang").where(
+        among_lowest("doc_id", ROWS_PER_LANGUAGE, F.col("total")))
+    chosen = candidates.withColumn("place", place).where(F.col("place") <= ROWS_PER_LANGUAGE).select("doc_id")
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"profile": pa.array([row.astype(np.float16).tobytes() for row in profiles(batch.column("text")) * 1024], pa.binary())}

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .frames import add_columns
+from .frames import add_columns, among_lowest
 from .language import held_out
 from .linear import fit_hinge, fit_probability
 from .words import mix, split_words
@@ -127,8 +127,8 @@ def with_quality(documents: DataFrame, model: QualityModel, drop: tuple[str, ...
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """Documents with a quality label, at most ``rows`` of them, picked by the hash of their ids."""
-    chosen = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(rows)
+    graded = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    chosen = graded.where(among_lowest("doc_id", rows, graded.count())).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from capledger.llm import bpe, html, language, neighbours, packing, quality, recompression, rules, sharding, simhash
+from capledger.llm.frames import among_lowest
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, kept_text string, shard int, score double"
@@ -197,3 +198,11 @@ def test_classifiers_on_held_out_texts(spark, documents, nothing):
     assert all((row.score >= quality.ACCEPTED) == (row.quality == 1) for row in scored)
     assert all(0 <= row.score <= 1 for row in quality.with_quality(documents, judge).collect())
     assert 0 <= quality.fit_quality(nothing.withColumn("quality", F.lit(1))).scores(pa.array([None, "a"])).min() <= 1
+
+
+def test_lowest_hashes_survive_the_first_cut(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    lowest = rows.orderBy(F.xxhash64("doc_id")).limit(500)
+    passed = rows.where(among_lowest("doc_id", 500, 20_000))
+    assert passed.count() < 1_500 and lowest.join(passed, "doc_id", "left_anti").isEmpty()
+    assert rows.where(among_lowest("doc_id", 500, 0)).count() == 20_000
