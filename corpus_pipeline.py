@@ -30,10 +30,18 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document of smallest id from each group of near copies."""
-    groups = simhash.near_duplicate_groups(docs.select("doc_id", "text"), shingle=4, max_distance=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One row from each group of near copies: the one of smallest ``doc_id``.
+
+    Rows are told apart by their file and their place in it, so ``docs`` must come
+    straight from files. Rows that share a ``doc_id`` count as different ones, and a
+    row without ``doc_id`` stays unless its group has another survivor.
+    """
+    placed = docs.select("*", F.xxhash64("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_place"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), "row_file", "row_place")
+    marks = placed.select(F.monotonically_increasing_id().alias("doc_id"), "text", order.alias("place"))
+    groups = simhash.near_duplicate_groups(marks, shingle=4, max_distance=4)
+    kept = groups.groupBy("component_id").agg(F.min("place").alias("first")).select("first.row_file", "first.row_place")
+    return placed.join(kept, ["row_file", "row_place"], "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
