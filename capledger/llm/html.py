@@ -13,7 +13,6 @@ suffixes of a large host in many tasks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,11 +29,17 @@ REPEAT_WORDS = 8  # shortest repeated run that counts as boilerplate
 # Elements that never hold an article's text.
 ASIDE_TAGS = frozenset("aside button canvas dialog footer form head iframe input label menu nav noscript object option "
                        "script select style svg template textarea title".split())
-# Words in an element's class, id or role that say the same.
-ASIDE_NAMES = frozenset("ad ads advert advertisement advertisements adverts banner breadcrumb breadcrumbs comment comments "
+# Words that say the same as an element's class, id or role.
+ASIDE_WORDS = frozenset("ad ads advert advertisement advertisements adverts banner breadcrumb breadcrumbs comment comments "
                         "complementary consent contentinfo cookie cookies disqus dialog footer hidden menu modal nav navbar navigation "
                         "newsletter notice pager pagination popup promo related replies search share sharing sidebar social "
                         "sponsor sponsored subscribe toolbar widget".split())
+# Whole names that do: such a word, or one with its place or its kind of box. Others, like has-comments, only tell of a part.
+ASIDE_NAMES = ASIDE_WORDS | {"commentlist", "sharedaddy"} | {
+    name for word in ASIDE_WORDS - {"hidden"} for name in (
+        *(f"{place}-{word}" for place in "bottom main post primary secondary site top".split()),
+        *(f"{word}-{box}" for box in ASIDE_WORDS - {"hidden"}),
+        *(f"{word}-{box}" for box in "area articles bar block body box buttons form icons item items links list posts section slot thread".split()))}
 MAIN_TAGS = frozenset(("article", "main"))
 MAIN_NAMES = frozenset(("article", "main", "articlebody", "post-content", "entry-content", "article-body", "article-content"))
 INLINE_TAGS = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup "
@@ -47,7 +52,8 @@ class PageBlocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, outside any article, within one
+        self.open: list[tuple[str, str, bool]] = []  # tag, what puts it outside any article ("tag", "name" or nothing), within one
+        self.has_article = False
         self.text: list[str] = []
         self.blocks: dict[bool, list[str]] = {True: [], False: []}
 
@@ -56,11 +62,17 @@ class PageBlocks(HTMLParser):
             self.end_block()
         if tag in VOID_TAGS:
             return
-        aside, main = self.open[-1][1:] if self.open else (False, False)
-        names = {name for key, value in attributes if key in ("class", "id", "role") and value for name in value.lower().split()}
-        parts = {part for name in names for part in re.split(r"[-_]", name)}
-        if tag in ASIDE_TAGS or tag == "header" and not main or tag not in ("html", "body") and parts & ASIDE_NAMES and not names & MAIN_NAMES:
-            aside = True
+        aside, main = self.open[-1][1:] if self.open else ("", False)
+        names = {name for key, value in attributes if key in ("class", "id", "role") and value for name in value.lower().replace("_", "-").split()}
+        if tag == "main" and aside == "name":
+            aside = ""
+        # The page's own article is its first; later ones may be comments or teasers.
+        own = tag in ("html", "body", "main") or tag == "article" and not aside and not self.has_article
+        self.has_article |= tag == "article" and not aside
+        if tag in ASIDE_TAGS or tag == "header" and not main:
+            aside = "tag"
+        elif not own and names & ASIDE_NAMES and not names & MAIN_NAMES:
+            aside = aside or "name"
         elif tag in MAIN_TAGS or names & MAIN_NAMES:
             main = True
         self.open.append((tag, aside, main))

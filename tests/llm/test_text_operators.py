@@ -171,6 +171,19 @@ def test_page_text(spark):
         1: "Title & more First bold. Second", 2: " ".join(word_list(7, 40)), 3: " ".join(word_list(8, 40)), 4: "", 5: "cut off in the mid"}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><main>Story</main></div>",
+    "<div class='sidebar'><main class='widget'>Story</main></div>",
+    "<article class='post has-comments'>Story</article>",
+    "<main><article class='post share'>Story</article></main>",
+    "<article>Story<section class='comments'><article>Nice!</article></section></article>",
+    "<article>Story</article><ol class='comment-list'><li><article class='comment-body'>Nice!</article></ol>",
+    "<ol class='comment-list'><li><article>Nice!</article></ol><article class='social'>Story</article>",
+])
+def test_names_of_elements_do_not_hide_the_article(page):
+    assert html.page_blocks(page)[0] == ["Story"]
+
+
 def test_rules_catch_what_the_labels_call_poor(documents):
     random = np.random.default_rng(3)
     values = random.random((600, len(rules.MEASURES)))
