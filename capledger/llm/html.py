@@ -107,33 +107,35 @@ def page_blocks(html: str | None) -> tuple[list[str], list[str]]:
     return parser.blocks[True], parser.blocks[False]
 
 
-def _suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, text and leading words' name of every suffix that is long enough."""
+def _suffixes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, text and leading words' name of every suffix that is long enough, and the name of each whole text."""
     words = split_words(texts)
     text = words.text_index()
     starts = np.flatnonzero(np.arange(len(text)) + REPEAT_WORDS <= words.first[1:][text])
-    return starts - words.first[:-1][text[starts]], text[starts], span_hashes(words.hashes(), starts, starts + REPEAT_WORDS)
+    hashes = words.hashes()
+    return (starts - words.first[:-1][text[starts]], text[starts], span_hashes(hashes, starts, starts + REPEAT_WORDS),
+            span_hashes(hashes, words.first[:-1], words.first[1:]))
 
 
 def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in text_slices(batch, "html"):
             loose = pa.array([" ".join(page_blocks(html)[1]) for html in piece.column("html").to_pylist()], pa.string())
-            _, text, names = _suffixes(loose)
+            _, text, names, whole = _suffixes(loose)
             owner = pa.array(text)
-            yield pa.RecordBatch.from_arrays([piece.column("host").take(owner), piece.column("page_id").take(owner), pa.array(names.view(np.int64))],
-                                             names=["host", "page_id", "beginning"])
+            yield pa.RecordBatch.from_arrays([piece.column("host").take(owner), piece.column("page_id").take(owner), pa.array(names.view(np.int64)),
+                                              pa.array(whole[text].view(np.int64))], names=["host", "page_id", "beginning", "whole"])
 
 
 def unique_runs(text: str, repeated: set[int]) -> str:
-    """The text without the words that repeated runs cover; a text that is mostly repeated is a copy and stays."""
-    starts, _, names = _suffixes(pa.array([text]))
+    """The text without the words that repeated runs cover."""
+    starts, _, names, _ = _suffixes(pa.array([text]))
     covered = np.zeros(len(text.split()) + 1, dtype=np.int64)
     starts = starts[np.isin(names.view(np.int64), np.fromiter(repeated, dtype=np.int64))]
     covered[starts] += 1
     covered[starts + REPEAT_WORDS] -= 1
     gone = np.cumsum(covered[:-1]) > 0
-    return text if gone.mean() > 0.5 else " ".join(word for word, out in zip(text.split(), gone) if not out)
+    return " ".join(word for word, out in zip(text.split(), gone) if not out)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -141,13 +143,15 @@ def with_main_text(pages: DataFrame) -> DataFrame:
 
     Pages with an article element give all of its text but for nested asides such
     as comments. On other pages, runs of ``REPEAT_WORDS`` words or more that also
-    stand on another page of the host are removed. Null and empty pages have an
-    empty text. Input columns named ``text`` are replaced.
+    stand on another page of the host are removed, however much of the page they
+    cover. Pages with the same whole text are copies and count as one page. Null and
+    empty pages have an empty text. Input columns named ``text`` are replaced.
     """
     hosted = pages.select("page_id", "html", F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]+)", 1), F.lit("")).alias("host"))
-    suffixes = hosted.where("page_id IS NOT NULL").mapInArrow(_suffix_rows, "host string, page_id long, beginning long")
-    shared = suffixes.groupBy("host", "beginning").agg(F.min("page_id").alias("one"), F.max("page_id").alias("other")).where(
-        "one < other").select("host", "beginning")
+    suffixes = hosted.where("page_id IS NOT NULL").mapInArrow(_suffix_rows, "host string, page_id long, beginning long, whole long")
+    shared = suffixes.groupBy("host", "beginning").agg(
+        *(pick(name).alias(f"{end}_{name}") for name in ("page_id", "whole") for end, pick in (("low", F.min), ("high", F.max)))).where(
+        "low_page_id < high_page_id AND low_whole < high_whole").select("host", "beginning")
     repeated = suffixes.join(shared, ["host", "beginning"]).groupBy("page_id").agg(F.collect_set("beginning").alias("repeated"))
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:

@@ -171,6 +171,15 @@ def test_page_text(spark):
         1: "Title & more First bold. Second", 2: " ".join(word_list(7, 40)), 3: " ".join(word_list(8, 40)), 4: "", 5: "cut off in the mid"}
 
 
+def test_short_pages_lose_long_menus_and_copies_stay(spark):
+    menu, story, copied = (" ".join(word_list(seed, count)) for seed, count in ((30, 60), (31, 12), (32, 12)))
+    texts = {1: f"{menu} {story}", 2: f"{menu} {copied}", 3: f"{menu} {copied}", 4: menu + " end"}
+    pages = [(i, "http://a.example/", f"<p>{text}</p>") for i, text in texts.items()]
+    pages += [(i, "http://b.example/", f"<p>{story}</p>") for i in (5, 6)]
+    rows = html.with_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in rows} == {1: story, 2: copied, 3: copied, 4: "end", 5: story, 6: story}
+
+
 @pytest.mark.parametrize("page", [
     "<div class='content-sidebar-wrap'><main>Story</main></div>",
     "<div class='sidebar'><main class='widget'>Story</main></div>",
