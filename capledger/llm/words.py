@@ -85,10 +85,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, word_byte: np.ndarray = WORD_BYTE) -> Words:
+    """Words of all texts; ``word_byte`` tells for each byte value whether words may hold it."""
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = WORD_BYTE[data]
+    inside[1:-1] = word_byte[data]
     begins = offsets[:-1][offsets[:-1] < offsets[1:]]  # of texts that are not empty
     starts = inside[1:-1] & ~inside[:-2]
     starts[begins] = inside[1:-1][begins]
