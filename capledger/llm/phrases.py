@@ -5,10 +5,11 @@ text, up to the longest phrase, padded with nulls. Only these windows are counte
 Spark's ROLLUP then sums them over their last words, which gives the count of every
 shorter phrase as well, since a phrase stands wherever it begins a window.
 
-Most windows are unique and could never form a phrase. A first pass therefore counts
-neighbouring words in a table of fixed size, indexed by hash. Where a pair's slot
-stays under the least count, the pair itself does too, and windows are padded from
-there on. Pairs that share a slot can only make the table keep too much, never too little.
+Most windows are unique and could never form a phrase. A first pass therefore counts all
+phrases in a table of fixed size, indexed by hash. Where a slot stays under the least
+count, its phrases do too, and windows are padded from there on. Phrases that share a slot
+can only make the table keep too much, never too little. So the table never changes the
+result: it saves most of the shuffle up to some gigabytes of text, and less beyond that.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from ..session import saved
 from .words import mix, split_words, text_slices
 
 UNKNOWN_LANGUAGE = "und"
-SLOT_BITS = 26  # pairs are counted in 2**26 slots; one bit for each is sent to the tasks, 8 MB in all
-SLICE_BYTES = 1 << 22  # text whose windows are counted at once
+SLOT_BITS = 26  # phrases are first counted in 2**26 slots; one bit for each is sent to the tasks, 8 MB in all
+SLICE_BYTES = 1 << 20  # text whose windows are counted at once
 RANK_ROWS = 100_000  # phrases of one language that one task ranks
 
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])  # no phrase spans these
@@ -35,34 +36,36 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32  # A to Z
 
 
-def _words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """All words in lower case, the row of each, whether the next one follows it in its piece, and the slot of that pair."""
+def _words(batch: pa.RecordBatch, longest: int) -> tuple[pa.Array, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """All words in lower case, the row of each, and its phrases of 2 to ``longest`` words: whether one piece holds them, and their slots."""
     words = split_words(batch.column("text"), _IN_WORD)
     words.data = _LOWER[words.data]
     row = words.text_index()
     offsets = np.append(0, np.cumsum(words.ends - words.starts)).astype(np.int32)
     found = pa.StringArray.from_buffers(len(row), pa.py_buffer(offsets), pa.py_buffer(words.data[_IN_WORD[words.data]]))
-    breaks = np.cumsum(_BREAKS[words.data])
-    follows = np.zeros(len(row), dtype=bool)
-    follows[:-1] = (row[1:] == row[:-1]) & (breaks[words.starts[1:]] == breaks[words.starts[:-1]])
+    piece = np.cumsum(_BREAKS[words.data], dtype=np.int32)[words.starts] + row
     names = words.hashes()
-    languages = np.array([zlib.crc32(lang.encode()) for lang in batch.column("lang").to_pylist()], dtype=np.uint64)
-    slots = np.zeros(len(row), dtype=np.int64)
-    slots[:-1] = (mix(names[:-1] + mix(names[1:] + languages[row[:-1]])) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-    return found, row, follows, slots
+    phrase = mix(names + np.array([zlib.crc32(lang.encode()) for lang in batch.column("lang").to_pylist()], dtype=np.uint64)[row])
+    phrases = []
+    for ahead in range(1, longest):
+        phrase = mix(phrase[: len(row) - ahead] + names[ahead:])
+        inside, slots = np.zeros(len(row), dtype=bool), np.zeros(len(row), dtype=np.int64)
+        inside[: len(phrase)] = piece[ahead:] == piece[: len(phrase)]
+        slots[: len(phrase)] = phrase >> np.uint64(64 - SLOT_BITS)
+        phrases.append((inside, slots))
+    return found, row, phrases
 
 
-def _pair_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in text_slices(batch, limit=SLICE_BYTES):
-            _, _, follows, slots = _words(piece)
-            slot, times = np.unique(slots[follows], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(times)], names=["slot", "times"])
+def frequent_slots(documents: DataFrame, longest: int, least: int) -> np.ndarray:
+    """One bit per slot: whether phrases of 2 to ``longest`` words may occur ``least`` times."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in text_slices(batch, limit=SLICE_BYTES):
+                slot, times = np.unique(np.concatenate([slots[inside] for inside, slots in _words(piece, longest)[2]]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(times)], names=["slot", "times"])
 
-def frequent_pairs(documents: DataFrame, least: int) -> np.ndarray:
-    """One bit per slot: whether pairs of neighbouring words may occur ``least`` times."""
-    slots = documents.mapInArrow(_pair_slots, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times"))
+    slots = documents.mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times"))
     # Spark's bitmap functions number bits from 1 and put 32768 of them into each bitmap.
     bits = slots.where(F.col("times") >= least).select((F.col("slot") + 1).alias("bit")).groupBy(
         F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
@@ -74,22 +77,21 @@ def frequent_pairs(documents: DataFrame, least: int) -> np.ndarray:
 
 def windows(documents: DataFrame, longest: int, least: int) -> DataFrame:
     """How often each longest window occurs in a part of the texts: lang, w1, w2 ..., times."""
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent_pairs(documents, least))
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_slots(documents, longest, least))
     names = [f"w{i + 1}" for i in range(longest)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_slices(batch, limit=SLICE_BYTES):
-                found, row, follows, slots = _words(piece)
-                goes_on = follows & (frequent.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+                found, row, phrases = _words(piece, longest)
                 coded = found.dictionary_encode()
                 words = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
                 languages = piece.column("lang").dictionary_encode()
                 # Windows are numbered column by column; -1 stands for padding.
-                columns, inside = [words], np.ones(len(words), dtype=bool)
-                for ahead in range(1, longest):
-                    inside = inside & np.append(goes_on[ahead - 1 :], np.zeros(min(ahead - 1, len(words)), dtype=bool))
-                    columns.append(np.where(inside, np.append(words[ahead:], np.full(min(ahead, len(words)), -1)), -1))
+                columns, kept = [words], np.ones(len(words), dtype=bool)
+                for ahead, (inside, slots) in enumerate(phrases, 1):
+                    kept = kept & inside & (frequent.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+                    columns.append(np.where(kept, np.roll(words, -ahead), -1))
                 number = languages.indices.to_numpy(zero_copy_only=False).astype(np.int64)[row]
                 for column in columns:
                     _, first, number, times = np.unique(number * (len(coded.dictionary) + 1) + column + 1,

@@ -57,8 +57,8 @@ def test_no_phrases(spark):
 
 
 def test_shared_slots_lose_nothing(spark, monkeypatch):
-    """With two slots for all pairs nothing is padded early, and the result stays the same."""
+    """Where every slot is frequent nothing is padded early, and the result stays the same."""
     documents = spark.createDataFrame(made_up_texts(), "text string, lang string")
     expected = phrases.collocations(documents).collect()
-    monkeypatch.setattr(phrases, "frequent_pairs", lambda *_: phrases.np.full(2**phrases.SLOT_BITS >> 3, 255, dtype=phrases.np.uint8))
+    monkeypatch.setattr(phrases, "frequent_slots", lambda *_: phrases.np.full(2**phrases.SLOT_BITS >> 3, 255, dtype=phrases.np.uint8))
     assert sorted(phrases.collocations(documents).collect()) == sorted(expected)
