@@ -67,6 +67,22 @@ def named_contract_years(years: DataFrame, contract_positions: DataFrame,
     return mapped.select(*CLEAN_COLUMNS)
 
 
+def franchise_contract_years(years: DataFrame, contract_positions: DataFrame, draft_teams: DataFrame,
+                             cfg: AllocationConfig = DEFAULT) -> DataFrame:
+    """Like :func:`clean_contract_years`, with ``team`` as the franchise's number.
+
+    Names are renamed and matched without letter case before duplicates are
+    removed, so rows that differ only in how a franchise is written are one
+    row. A name that no franchise has becomes NULL.
+    """
+    current = {old.lower(): new for old, new in cfg.team_aliases}
+    lowered = years.withColumn("team", rename_values(F.lower("team"), current.items()))
+    named = named_contract_years(lowered, contract_positions, cfg)
+    numbers = draft_teams.groupBy(F.lower("CapTeam").alias("_name")).agg(F.min("TeamID").alias("_number"))
+    numbered = named.join(numbers, F.lower(named["team"]) == numbers["_name"], "left")
+    return numbered.withColumn("team", F.col("_number")).select(*CLEAN_COLUMNS).dropDuplicates(list(CLEAN_COLUMNS))
+
+
 def player_year_counts(clean: DataFrame) -> DataFrame:
     """(year, otc_id, num_positions): rows with a cap charge per player-year.
 

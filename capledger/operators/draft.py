@@ -9,7 +9,7 @@ tables whose size is bounded by seasons x franchises.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capledger.config import DEFAULT, AllocationConfig
@@ -176,3 +176,51 @@ def draft_capital_shares(valued: DataFrame, franchise_bound: int,
         *VALUED_COLUMNS,
         ratio(F.col("fs_val"), F.col("_league")).alias("draft_pct_lg"),
         ratio(F.col("fs_val"), F.col("_team")).alias("draft_pct_team"))
+
+
+def draft_shares_by_position(valued: DataFrame) -> DataFrame:
+    """Draft shares summed per year, franchise and position group, for the marts.
+
+    Points are summed first, so the picks are read once; league and franchise
+    totals are then windows over a table of years x franchises x positions.
+    """
+    sums = valued.groupBy("year", "TeamID", "CapTeam", "position").agg(F.sum("fs_val").alias("_points"))
+    league = F.sum("_points").over(Window.partitionBy("year"))
+    team = F.when(F.col("TeamID").isNotNull(), F.sum("_points").over(Window.partitionBy("year", "TeamID")))
+    return sums.select("year", "TeamID", "CapTeam", "position", ratio(F.col("_points"), league).alias("draft_pct_lg"),
+                       ratio(F.col("_points"), team).alias("draft_pct_team"))
+
+
+def charts_in_force(picks: DataFrame, pages: DataFrame, cfg: AllocationConfig = DEFAULT) -> dict[int, int]:
+    """The page whose chart each season's draft went by: the last complete one fetched before its first pick was published.
+
+    Of pages fetched at the same time the smallest number counts, and a draft
+    before any complete chart goes by the standard page. Both the drafts' dates
+    (one per season) and the answer are a row or less per season; pages are
+    only aggregated, never paired with each other.
+    """
+    drafts = {row.season: row.first for row in picks.where(F.col("season").between(cfg.first_year, cfg.last_year)).groupBy("season").agg(
+        F.unix_micros(F.min("loaded_at")).alias("first")).collect()}
+    if not drafts:
+        return {}
+    complete = chart_page_check(pages, cfg).where("complete").select("page_id").join(
+        pages.select("page_id", F.unix_micros("fetched_at").alias("fetched")), "page_id")
+    page = F.struct("fetched", (-F.col("page_id")).alias("page"))
+    last = complete.agg(*(F.max(F.when(F.col("fetched") < first, page)).alias(str(season)) for season, first in drafts.items())).first()
+    return {season: cfg.chart_page_id if last[str(season)] is None else -last[str(season)].page for season in drafts}
+
+
+def draft_capital_by_period_chart(valued: DataFrame, in_force: dict[int, int], pages: DataFrame,
+                                  cfg: AllocationConfig = DEFAULT) -> DataFrame:
+    """Each franchise's share of a year's draft value by the chart of that time and by the standard chart."""
+    seasons = F.broadcast(valued.sparkSession.createDataFrame(list(in_force.items()), "year int, chart_page long"))  # a row per season
+    charts = pick_value_charts_all(pages.where(F.col("page_id").isin(sorted(set(in_force.values())))), cfg).select(
+        F.col("page_id").alias("chart_page"), "pick", F.col("fs_val").alias("_then"))
+    sums = (valued.select("year", "TeamID", "pick", "fs_val").join(seasons, "year")
+            .join(sized_broadcast(charts, cfg.max_broadcast_rows), ["chart_page", "pick"], "left")
+            .groupBy("year", "TeamID", "chart_page")
+            .agg(F.sum(F.coalesce("_then", F.lit(cfg.default_pick_value))).alias("_then"), F.sum("fs_val").alias("_ref")))
+    year = Window.partitionBy("year")
+    shares = sums.select("year", "TeamID", "chart_page", *(
+        ratio(F.col(f"_{chart}"), F.sum(f"_{chart}").over(year)).alias(f"draft_pct_{chart}") for chart in ("then", "ref")))
+    return shares.where(F.col("TeamID").isNotNull())

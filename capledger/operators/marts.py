@@ -90,6 +90,24 @@ def capital_by_position_team_year_with_id(shares: DataFrame, allocation: DataFra
         "cap_pct_team", "cap_pct_lg")
 
 
+def franchise_cap_shares(allocation: DataFrame) -> DataFrame:
+    """Cap shares per year, franchise number (``team`` of ``allocation``) and position group."""
+    return group_without_null_keys(
+        allocation.withColumnRenamed("team", "TeamID"), ["year", "TeamID", "position"],
+        sum_or_zero(F.col("cap_pct_team")).alias("cap_pct_team"),
+        sum_or_zero(F.col("cap_pct_lg")).alias("cap_pct_lg"))
+
+
+def cap_share_by_franchise_id(shares: DataFrame, allocation: DataFrame) -> DataFrame:
+    """Team mart keyed by franchise number on both sides, so that every row has its franchise."""
+    keys = ["year", "TeamID", "position"]
+    draft = (shares.where(F.col("position").isNotNull() & F.col("TeamID").isNotNull()).groupBy(*keys)
+             .agg(F.sum("draft_pct_lg").alias("draft_pct_lg"), F.sum("draft_pct_team").alias("draft_pct_team")))
+    return draft.join(franchise_cap_shares(allocation), keys, "full").select(
+        *keys, F.coalesce("draft_pct_lg", F.lit(0.0)).alias("draft_pct_lg"),
+        F.coalesce("draft_pct_team", F.lit(0.0)).alias("draft_pct_team"), "cap_pct_team", "cap_pct_lg")
+
+
 def cap_focus_all_years(team_mart: DataFrame) -> DataFrame:
     """Every team mart row against its team-year cap total (NULL team: NULL totals).
 
@@ -152,6 +170,16 @@ def allocation_vs_wins(wide: DataFrame, win_table: DataFrame,
     return joined.select("year", "team", "win_pct", *share_cols)
 
 
+def franchise_drafts(shares: DataFrame, cfg: AllocationConfig = DEFAULT) -> DataFrame:
+    """Each franchise's share of a year's draft value, in all and by position group."""
+    pos, share = F.col("position"), F.col("draft_pct_lg")
+    groups = list(cfg.position_groups)
+    sums = [sum_or_zero(F.when(pos == F.lit(g), share)).alias(f"draft_{g.lower()}") for g in groups]
+    other = F.when(pos.isNull() | ~pos.isin(groups), share)
+    return (shares.where(F.col("CapTeam").isNotNull()).groupBy("year", F.col("CapTeam").alias("team"))
+            .agg(sum_or_zero(share).alias("draft_pct_lg"), *sums, sum_or_zero(other).alias("draft_unmapped")))
+
+
 def win_pct_vs_draft_capital(shares: DataFrame, win_table: DataFrame,
                              cfg: AllocationConfig = DEFAULT) -> DataFrame:
     """Each franchise's draft capital next to its win percentage in that season and every later one.
@@ -160,12 +188,7 @@ def win_pct_vs_draft_capital(shares: DataFrame, win_table: DataFrame,
     league's draft value in all and by position group; both sides are small
     before they meet.
     """
-    pos, share = F.col("position"), F.col("draft_pct_lg")
-    groups = list(cfg.position_groups)
-    sums = [sum_or_zero(F.when(pos == F.lit(g), share)).alias(f"draft_{g.lower()}") for g in groups]
-    other = F.when(pos.isNull() | ~pos.isin(groups), share)
-    drafts = (shares.where(F.col("CapTeam").isNotNull()).groupBy("year", F.col("CapTeam").alias("team"))
-              .agg(sum_or_zero(share).alias("draft_pct_lg"), *sums, sum_or_zero(other).alias("draft_unmapped")))
+    drafts = franchise_drafts(shares, cfg)
     wins = win_table.select(F.col("year").alias("season"), F.col("Team").alias("_name"), "win_pct")
     joined = drafts.join(wins, (drafts["team"] == wins["_name"]) & (wins["season"] >= drafts["year"]))
     return joined.select("year", "team", "season", *drafts.columns[2:], "win_pct")

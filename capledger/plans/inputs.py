@@ -29,6 +29,10 @@ class Inputs:
         """Contracts with every column and nested field."""
         return readers.read_contracts(self.spark, self.root, history_fields="all")
 
+    @cached_property
+    def contract_deals(self) -> DataFrame:
+        return readers.read_table(self.spark, self.root, "contract_deals")
+
     @cached_property
     def draft_picks(self) -> DataFrame:
         return readers.read_draft_picks(self.spark, self.root)
@@ -66,6 +70,13 @@ class Inputs:
     def allocation(self) -> DataFrame:
         return cap.cap_allocation_from(self.split, self.residual, self.cfg)
 
+    @cached_property
+    def franchise_allocation(self) -> DataFrame:
+        """The allocation with franchise numbers as ``team``, whatever name a cap sheet used."""
+        clean = cap.franchise_contract_years(self.contract_years, self.lookups.contract_positions,
+                                             self.lookups.draft_teams, self.cfg)
+        return cap.cap_allocation_from(cap.split_cap_share(clean, self.cfg), cap.residual_cap(clean), self.cfg)
+
     # Draft branch.
     @cached_property
     def chart(self) -> DataFrame:
@@ -80,3 +91,8 @@ class Inputs:
     @cached_property
     def draft_shares(self) -> DataFrame:
         return draft.draft_capital_shares(self.valued_picks, self.lookups.draft_teams_rows, self.cfg)
+
+    @cached_property
+    def position_shares(self) -> DataFrame:
+        """Draft shares per year, franchise and position group: all that the marts need."""
+        return draft.draft_shares_by_position(self.valued_picks)

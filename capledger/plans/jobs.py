@@ -17,7 +17,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from capledger.config import DEFAULT, AllocationConfig
 from capledger.operators import contracts as cap
-from capledger.operators import marts, outcomes
+from capledger.operators import defects, marts, outcomes, study
+from capledger.plans import queries
 from capledger.plans.inputs import Inputs
 from capledger.session import job_folder, saved
 from capledger.sources import schemas, sinks
@@ -65,7 +66,7 @@ def allocation_refresh(spark: SparkSession, root: str, out: str | None = None,
                        cfg: AllocationConfig = DEFAULT) -> DataFrame:
     """Build and write both allocation marts, the audit list and the win table.
 
-    The player-level cap allocation and the per-pick draft shares feed both
+    The player-level cap allocation and the draft shares by position feed both
     marts, so each is computed once and kept in the shared checkpoint folder: the
     marts then start from those rows instead of recomputing the whole
     branch, and the lineage stays short. Independent writes run side by
@@ -80,7 +81,7 @@ def allocation_refresh(spark: SparkSession, root: str, out: str | None = None,
     paths = {name: os.path.join(out, name) for name in (
         "capital_by_position_year", "capital_by_position_team_year",
         "contracts_missing_history", "win_pct_season")}
-    allocation_rows, share_rows = inp.allocation, inp.draft_shares
+    allocation_rows, share_rows = inp.allocation, inp.position_shares
     win_table = _ordered_win_table(inp)
     allocation, shares, *_ = _run_together(
         lambda: saved(allocation_rows),
@@ -147,3 +148,39 @@ def cap_focus_report(spark: SparkSession, root: str, year: int | None = None,
         allocation_refresh(spark, root, out, cfg)
     mart = sinks.read_csv(spark, path, schemas.TEAM_MART)
     return marts.cap_focus_breakdown(mart, year, position, cfg)
+
+
+def resource_allocation_study(spark: SparkSession, root: str, out: str | None = None,
+                              cfg: AllocationConfig = DEFAULT) -> DataFrame:
+    """Relate win percentage to cap shares and draft capital; write the analysis table and the model.
+
+    The model is fitted to the analysis table as written, so both outputs always
+    belong together. Returns the model as read back.
+    """
+    out = out or output_dir(spark, "resource_allocation_study", root)
+    table, model = os.path.join(out, "analysis"), os.path.join(out, "model")
+    sinks.write_parquet(queries.study_analysis(spark, root), table)
+    sinks.write_parquet(study.study_model(spark.read.parquet(table), cfg).coalesce(1), model)
+    return spark.read.parquet(model)
+
+
+def allocation_study_validation(spark: SparkSession, root: str, out: str | None = None,
+                                cfg: AllocationConfig = DEFAULT) -> DataFrame:
+    """Predict each season with the model of all other seasons; write the errors per year and overall."""
+    out = out or output_dir(spark, "allocation_study_validation", root)
+    predictions = study.left_out_predictions(saved(queries.study_analysis(spark, root)), cfg)
+    sinks.write_parquet(study.prediction_errors(predictions).coalesce(1), os.path.join(out, "errors"))
+    return predictions
+
+
+def feed_defects_audit(spark: SparkSession, root: str, out: str | None = None,
+                       cfg: AllocationConfig = DEFAULT) -> DataFrame:
+    """Write the feed rows that distort the results, one table per feed; return their number per defect and season."""
+    out = out or output_dir(spark, "feed_defects_audit", root)
+    inp = Inputs(spark, root, cfg)
+    tables = {"contract_years": defects.contract_year_defects(inp.contract_years, cfg),
+              "schedules": defects.game_defects(inp.schedules, cfg),
+              "draft_picks": defects.pick_defects(inp.draft_picks, cfg)}
+    _run_together(*[lambda rows=rows, name=name: sinks.write_parquet(rows, os.path.join(out, name))
+                    for name, rows in tables.items()])
+    return defects.defect_counts(*(spark.read.parquet(os.path.join(out, name)) for name in tables))

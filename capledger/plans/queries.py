@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capledger.config import DEFAULT, AllocationConfig
 from capledger.operators import contracts as cap
-from capledger.operators import draft, marts, outcomes, quality, schedules, stats
+from capledger.operators import draft, marts, matching, outcomes, quality, ratings, schedules, shifts, stats, study
 from capledger.plans.inputs import Inputs
+from capledger.session import saved
 
 
 # Cap branch --------------------------------------------------------------
@@ -60,6 +61,18 @@ def split_player_years(spark: SparkSession, root: str) -> DataFrame:
     return cap.split_player_years(Inputs(spark, root).clean_years)
 
 
+def placeholder_player_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The known player that each contract with a placeholder or missing player id belongs to."""
+    inp = Inputs(spark, root)
+    return matching.placeholder_player_matches(inp.contracts, inp.lookups.contract_positions)
+
+
+def contract_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The latest publication of each signed deal."""
+    inp = Inputs(spark, root)
+    return matching.contract_latest(inp.contracts_all, inp.contract_deals)
+
+
 # Draft branch ------------------------------------------------------------
 
 def html_table_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -121,6 +134,13 @@ def default_valued_picks(spark: SparkSession, root: str) -> DataFrame:
                                       lk.draft_positions, inp.cfg)
 
 
+def draft_capital_by_period_chart(spark: SparkSession, root: str) -> DataFrame:
+    """Each franchise's share of draft capital by the chart of its time and by today's."""
+    inp = Inputs(spark, root)
+    in_force = draft.charts_in_force(inp.draft_picks, inp.chart_pages, inp.cfg)
+    return draft.draft_capital_by_period_chart(inp.valued_picks, in_force, inp.chart_pages, inp.cfg)
+
+
 # Games -------------------------------------------------------------------
 
 def game_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -173,40 +193,58 @@ def schedules_latest(spark: SparkSession, root: str) -> DataFrame:
     return schedules.schedules_latest(Inputs(spark, root).schedules)
 
 
+def team_strength_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Each franchise's strength per season by whom it beat, with that of its opponents."""
+    inp = Inputs(spark, root)
+    return ratings.team_strength_by_season(outcomes.game_outcomes(inp.schedules), inp.lookups.wins_teams)
+
+
 # Marts -------------------------------------------------------------------
 
 def capital_by_position_year(spark: SparkSession, root: str) -> DataFrame:
     """League mart: draft and cap shares per year and drafted position."""
     inp = Inputs(spark, root)
-    return marts.capital_by_position_year(inp.draft_shares, inp.allocation)
+    return marts.capital_by_position_year(inp.position_shares, inp.allocation)
 
 
 def capital_by_position_year_full(spark: SparkSession, root: str) -> DataFrame:
     """League mart keeping cap-only positions and the residual."""
     inp = Inputs(spark, root)
-    return marts.capital_by_position_year_full(inp.draft_shares, inp.allocation)
+    return marts.capital_by_position_year_full(inp.position_shares, inp.allocation)
 
 
 def capital_by_position_team_year(spark: SparkSession, root: str) -> DataFrame:
     """Team mart: draft and cap shares per year, position and franchise."""
     inp = Inputs(spark, root)
-    return marts.capital_by_position_team_year(inp.draft_shares, inp.allocation,
+    return marts.capital_by_position_team_year(inp.position_shares, inp.allocation,
                                                inp.lookups.draft_teams)
 
 
 def capital_by_position_team_year_with_id(spark: SparkSession, root: str) -> DataFrame:
     """Team mart with the franchise number kept."""
     inp = Inputs(spark, root)
-    return marts.capital_by_position_team_year_with_id(inp.draft_shares, inp.allocation,
+    return marts.capital_by_position_team_year_with_id(inp.position_shares, inp.allocation,
                                                        inp.lookups.draft_teams)
 
 
+def cap_share_by_franchise_id(spark: SparkSession, root: str) -> DataFrame:
+    """Team mart by franchise number, with former and lower-case cap names under their franchise."""
+    inp = Inputs(spark, root)
+    return marts.cap_share_by_franchise_id(inp.position_shares, inp.franchise_allocation)
+
+
+def cap_spending_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The season in which each franchise changed most what it spends on a position."""
+    # The yearly shares are few and used several times.
+    return shifts.cap_spending_shifts(saved(marts.franchise_cap_shares(Inputs(spark, root).franchise_allocation)))
+
+
 def cap_focus_breakdown(spark: SparkSession, root: str, year: int | None = None,
                         position: str | None = None) -> DataFrame:
     """One year's and position's cap share per team against its other positions."""
     year = DEFAULT.focus_year if year is None else year
     inp = Inputs(spark, root, replace(DEFAULT, first_year=year, last_year=year))  # reads that season only
-    mart = marts.capital_by_position_team_year(inp.draft_shares, inp.allocation, inp.lookups.draft_teams)
+    mart = marts.capital_by_position_team_year(inp.position_shares, inp.allocation, inp.lookups.draft_teams)
     return marts.cap_focus_breakdown(mart, year, position)
 
 
@@ -222,7 +260,7 @@ def team_cap_share_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def win_pct_vs_draft_capital(spark: SparkSession, root: str) -> DataFrame:
     """Each franchise's draft capital by position group next to its win percentage from that season on."""
-    return marts.win_pct_vs_draft_capital(Inputs(spark, root).draft_shares, win_pct_season(spark, root))
+    return marts.win_pct_vs_draft_capital(Inputs(spark, root).position_shares, win_pct_season(spark, root))
 
 
 def allocation_vs_wins(spark: SparkSession, root: str) -> DataFrame:
@@ -238,6 +276,17 @@ def win_pct_cap_regression(spark: SparkSession, root: str) -> DataFrame:
     return stats.win_pct_cap_regression(spark, allocation_vs_wins(spark, root))
 
 
+def study_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Each team-season's win percentage next to its cap shares and draft capital by position group."""
+    drafts = marts.franchise_drafts(Inputs(spark, root).position_shares)
+    return study.analysis_table(allocation_vs_wins(spark, root), drafts)
+
+
+def allocation_study_intervals(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """The study's coefficients with 95 % intervals that keep the seasons of a team together."""
+    return study.coefficient_intervals(saved(study_analysis(spark, root)), seed)
+
+
 # Sketches and checks -----------------------------------------------------
 
 def approx_players_by_team_year(spark: SparkSession, root: str) -> DataFrame:

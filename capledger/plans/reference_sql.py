@@ -411,6 +411,111 @@ SELECT year, count(*) FILTER (WHERE otc_id = 0) AS rows,
          AS cap_share_of_players
 FROM players GROUP BY year"""
 
+# Identity, defects and franchise numbers ------------------------------------------
+
+PLACEHOLDER_PLAYER_MATCHES_SQL = """
+WITH named AS (SELECT contract_id, otc_id, lower(trim(player, ' ')) AS name, position FROM contracts),
+known AS (SELECT DISTINCT name, otc_id FROM named WHERE otc_id <> 0),
+known_groups AS (
+  SELECT DISTINCT n.otc_id, m.position_mapping AS grp FROM named n
+  JOIN contract_positions m ON n.position = m.contracts_data_position
+  WHERE n.otc_id <> 0 AND m.position_mapping IS NOT NULL),
+unmatched AS (SELECT * FROM named WHERE otc_id IS NULL OR otc_id = 0),
+pairs AS (
+  SELECT u.contract_id, k.otc_id,
+         EXISTS (SELECT 1 FROM contract_positions m JOIN known_groups g ON m.position_mapping = g.grp
+                 WHERE m.contracts_data_position = u.position AND g.otc_id = k.otc_id) AS fits
+  FROM unmatched u JOIN known k ON u.name = k.name),
+counted AS (SELECT contract_id, count(*) AS n, count(*) FILTER (WHERE fits) AS f, min(otc_id) AS any_id,
+                   min(otc_id) FILTER (WHERE fits) AS fit_id FROM pairs GROUP BY contract_id)
+SELECT u.contract_id, coalesce(c.n, 0) AS candidates,
+       CASE WHEN c.n IS NULL THEN 'none' WHEN c.n = 1 THEN 'name' WHEN c.f = 1 THEN 'name_position' ELSE 'ambiguous' END AS basis,
+       CASE WHEN c.n = 1 THEN c.any_id WHEN c.f = 1 THEN c.fit_id END AS matched_otc_id
+FROM unmatched u LEFT JOIN counted c ON u.contract_id = c.contract_id"""
+
+CONTRACT_LATEST_SQL = f"""
+SELECT c.contract_id, c.player, c.position, c.team, c.is_active, c.year_signed, c.years, c.value, c.apy,
+       {_nan('c.guaranteed')} AS guaranteed, c.apy_cap_pct, c.gsis_id, c.otc_id, c.cols, c.loaded_at, d.deal_id
+FROM contracts c LEFT JOIN contract_deals d ON c.contract_id = d.contract_id
+QUALIFY d.deal_id IS NULL
+  OR row_number() OVER (PARTITION BY d.deal_id ORDER BY c.loaded_at DESC, c.contract_id DESC) = 1"""
+
+FEED_DEFECTS_AUDIT_SQL = _with(CONTRACT_YEARS_CTE) + """,
+numbered AS (SELECT *, coalesce(regexp_full_match(year, '[+-]?[0-9]+'), false) AS is_number FROM contract_years),
+games AS (SELECT *, max(loaded_at) OVER (PARTITION BY game_id) AS latest FROM schedules),
+found AS (
+  SELECT 'year_not_number' AS defect, CAST(NULL AS INTEGER) AS season FROM numbered WHERE NOT is_number
+  UNION ALL SELECT 'cap_missing', TRY_CAST(year AS INTEGER) FROM numbered WHERE is_number AND cap_percent IS NULL
+  UNION ALL SELECT 'result_missing', season FROM games
+            WHERE game_type = 'REG' AND result IS NULL AND home_score IS NOT NULL AND away_score IS NOT NULL
+  UNION ALL SELECT 'result_wrong', season FROM games WHERE game_type = 'REG' AND result <> home_score - away_score
+  UNION ALL SELECT 'game_superseded', season FROM games WHERE game_type = 'REG' AND loaded_at < latest
+  UNION ALL SELECT 'pick_repeated', season FROM (
+    SELECT season, row_number() OVER (PARTITION BY season, round, pick, team, gsis_id, pfr_player_name, position,
+                                      category, side, loaded_at) AS copy FROM draft_picks) WHERE copy > 1)
+SELECT defect, season, count(*) AS rows FROM found
+WHERE defect = 'year_not_number' OR season BETWEEN 2013 AND 2024 GROUP BY defect, season"""
+
+DRAFT_CAPITAL_BY_PERIOD_CHART_SQL = _with(TABLE_CELLS_CTE, CHARTS_ALL_CTE, VALUED_CTE) + """,
+whole AS (SELECT page_id FROM charts_all GROUP BY page_id
+          HAVING count(*) = 256 AND count(DISTINCT pick) = 256 AND min(pick) = 1 AND max(pick) = 256),
+drafts AS (SELECT season, min(loaded_at) AS first FROM draft_picks GROUP BY season),
+in_force AS (
+  SELECT d.season AS year, coalesce((SELECT p.page_id FROM chart_pages p WHERE p.page_id IN (SELECT page_id FROM whole)
+                                       AND p.fetched_at < d.first ORDER BY p.fetched_at DESC, p.page_id LIMIT 1), 1) AS chart_page
+  FROM drafts d),
+twice AS (SELECT v.year, v.TeamID, f.chart_page, coalesce(c.fs_val, 190.0) AS then_val, v.fs_val
+          FROM valued v JOIN in_force f ON v.year = f.year LEFT JOIN charts_all c ON c.page_id = f.chart_page AND c.pick = v.pick),
+league AS (SELECT year, sum(then_val) AS t, sum(fs_val) AS r FROM twice GROUP BY year)
+SELECT w.year, w.TeamID, w.chart_page, sum(w.then_val) / any_value(l.t) AS draft_pct_then, sum(w.fs_val) / any_value(l.r) AS draft_pct_ref
+FROM twice w JOIN league l ON w.year = l.year WHERE w.TeamID IS NOT NULL GROUP BY w.year, w.TeamID, w.chart_page"""
+
+FRANCHISE_CLEAN_CTE = """
+franchise_typed AS (
+  SELECT player, otc_id, CASE WHEN regexp_full_match(year, '[+-]?[0-9]+') THEN TRY_CAST(year AS INTEGER) END AS year,
+         CASE WHEN lower(team) IN ('redskins', 'washington') THEN 'commanders'
+              WHEN lower(team) IN ('lancers', 'capital city') THEN 'sentinels' ELSE lower(team) END AS name,
+         position AS raw_position, cap_percent
+  FROM contract_years),
+clean AS (
+  SELECT DISTINCT t.player, t.otc_id, t.year, (SELECT min(d.TeamID) FROM draft_teams d WHERE lower(d.CapTeam) = t.name) AS team,
+         m.position_mapping AS position, t.cap_percent
+  FROM franchise_typed t LEFT JOIN contract_positions m ON t.raw_position IS NOT DISTINCT FROM m.contracts_data_position
+  WHERE t.year BETWEEN 2013 AND 2024)"""
+
+FRANCHISE_CAP_CTES = (CONTRACT_YEARS_CTE, FRANCHISE_CLEAN_CTE, SPLIT_CTE, RESIDUAL_CTE, ALLOCATION_CTE, """
+franchise_cap AS (
+  SELECT year, team AS TeamID, position, coalesce(sum(cap_pct_team), 0.0) AS cap_pct_team, coalesce(sum(cap_pct_lg), 0.0) AS cap_pct_lg
+  FROM allocation WHERE team IS NOT NULL AND position IS NOT NULL GROUP BY ALL)""")
+
+CAP_SHARE_BY_FRANCHISE_ID_SQL = _with(*FRANCHISE_CAP_CTES, *DRAFT_CTES) + """,
+franchise_draft AS (
+  SELECT year, TeamID, position, sum(draft_pct_lg) AS draft_pct_lg, sum(draft_pct_team) AS draft_pct_team
+  FROM shares WHERE position IS NOT NULL AND TeamID IS NOT NULL GROUP BY ALL)
+SELECT year, TeamID, position, coalesce(d.draft_pct_lg, 0.0) AS draft_pct_lg, coalesce(d.draft_pct_team, 0.0) AS draft_pct_team,
+       c.cap_pct_team, c.cap_pct_lg
+FROM franchise_draft d FULL OUTER JOIN franchise_cap c USING (year, TeamID, position)"""
+
+CAP_SPENDING_SHIFTS_SQL = _with(*FRANCHISE_CAP_CTES) + """,
+series AS (
+  SELECT s.TeamID, s.position, y.year, coalesce(c.cap_pct_team, 0.0) AS x
+  FROM (SELECT DISTINCT TeamID, position FROM franchise_cap) s JOIN (SELECT DISTINCT TeamID, year FROM franchise_cap) y USING (TeamID)
+  LEFT JOIN franchise_cap c USING (TeamID, position, year)),
+whole AS (SELECT TeamID, position, count(*) AS years, avg(x) AS mean, sum((x - m) ** 2) AS total, max(x) - min(x) > 1e-12 AS moves
+          FROM (SELECT *, avg(x) OVER (PARTITION BY TeamID, position) AS m FROM series) GROUP BY TeamID, position),
+splits AS (
+  SELECT s.TeamID, s.position, s.year AS shift_year, avg(o.x) FILTER (WHERE o.year < s.year) AS mean_before,
+         avg(o.x) FILTER (WHERE o.year >= s.year) AS mean_after,
+         sum(o.x ** 2) - count(*) FILTER (WHERE o.year < s.year) * mean_before ** 2
+                       - count(*) FILTER (WHERE o.year >= s.year) * mean_after ** 2 AS error
+  FROM series s JOIN series o USING (TeamID, position) GROUP BY s.TeamID, s.position, s.year HAVING mean_before IS NOT NULL),
+best AS (
+  SELECT s.* FROM splits s JOIN whole w USING (TeamID, position)
+  WHERE s.error <= (SELECT min(o.error) FROM splits o WHERE o.TeamID = s.TeamID AND o.position = s.position) + 1e-9 * w.total
+  QUALIFY row_number() OVER (PARTITION BY s.TeamID, s.position ORDER BY s.shift_year) = 1)
+SELECT w.TeamID, w.position, w.years, b.shift_year, b.mean_before, b.mean_after, 1 - b.error / w.total AS explained
+FROM whole w LEFT JOIN best b ON w.TeamID = b.TeamID AND w.position = b.position AND w.years >= 3 AND w.moves"""
+
 # Rows of each output the whole load job writes.
 ALLOCATION_REFRESH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS output, CAST((SELECT count(*) FROM ({sql}) AS t) AS BIGINT) AS rows"

@@ -40,6 +40,8 @@ CONTRACTS = _struct(
     ("loaded_at", TimestampType()),
 )
 
+CONTRACT_DEALS = _struct(("contract_id", LongType()), ("deal_id", LongType()))
+
 DRAFT_PICKS = _struct(
     ("season", IntegerType()), ("round", IntegerType()), ("pick", IntegerType()),
     ("team", StringType()), ("gsis_id", StringType()),
@@ -80,6 +82,7 @@ WINS_TEAMS = _struct(("WinsTeamAbv", StringType()), ("Team", StringType()))
 
 SCHEMAS: dict[str, StructType] = {
     "contracts": CONTRACTS,
+    "contract_deals": CONTRACT_DEALS,
     "draft_picks": DRAFT_PICKS,
     "schedules": SCHEDULES,
     "chart_pages": CHART_PAGES,
@@ -92,6 +95,7 @@ SCHEMAS: dict[str, StructType] = {
 # Columns each job cannot run without; a read fails when one is missing.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "contracts": ("contract_id", "player", "gsis_id", "otc_id", "position", "year_signed", "guaranteed", "cols"),
+    "contract_deals": ("contract_id", "deal_id"),
     "draft_picks": ("season", "pick", "team", "position"),
     "schedules": ("game_id", "loaded_at", "season", "game_type", "home_team", "away_team", "result", "week"),
     "chart_pages": ("page_id", "html"),

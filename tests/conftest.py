@@ -12,7 +12,7 @@ import pytest
 
 from capledger.session import local_session
 
-TABLES = ("contracts", "draft_picks", "schedules", "chart_pages", "contract_positions",
+TABLES = ("contracts", "contract_deals", "draft_picks", "schedules", "chart_pages", "contract_positions",
           "draft_positions", "draft_teams", "wins_teams")
 
 

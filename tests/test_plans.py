@@ -51,6 +51,14 @@ def test_cap_branch_scans_contracts_once(spark):
     assert "ReusedExchange" in final
 
 
+@pytest.mark.parametrize("name", ["capital_by_position_year", "capital_by_position_team_year", "cap_focus_breakdown"])
+def test_marts_read_picks_once(spark, name):
+    df = getattr(queries, name)(spark, data_dir("sf0.001"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert sum("FileScan parquet" in line and "pfr_player_name" not in line and "season" in line for line in final.splitlines()) == 1
+
+
 def test_hot_player_id_is_split_by_skew_join(spark):
     from pyspark.sql import functions as F
 
