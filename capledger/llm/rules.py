@@ -24,14 +24,8 @@ TRAINING_ROWS = 20_000  # labelled texts that rules are learnt from
 SYMBOLS = b"#*$%&|<>"
 SURE = 0.95  # share of poor texts among those that a rule catches, on rows it hasn't seen
 
-# What rules may test, as Spark SQL over the statistics; ratios hold for texts of any length.
-MEASURES = (
-    "n_symbols / n_words",
-    "n_upper / n_words",
-    "n_dup_lines / n_words",
-    "n_repeat_words / n_words",
-    "word_chars / n_words",
-)
+# What rules may test, as Spark SQL over the statistics; ratios hold for texts of any length, and are null without words.
+MEASURES = tuple(f"try_divide({count}, n_words)" for count in ("n_symbols", "n_upper", "n_dup_lines", "n_repeat_words", "word_chars"))
 
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 _IS_UPPER = np.isin(np.arange(256), np.arange(65, 91))
@@ -150,10 +144,10 @@ def learn_rules(values: np.ndarray, poor: np.ndarray, most: int = 12) -> list[Ru
 
 def verdict(rules: list[Rule]) -> Column:
     """Whether a text is kept: false at the first rule that catches it, true if none does."""
-    kept: Column = F  # the first condition starts the expression
-    for rule in rules:
-        kept = kept.when(F.expr(" AND ".join(test.sql() for test in rule)), False)
-    return kept.otherwise(True) if rules else F.lit(True)
+    if not rules:
+        return F.lit(True)
+    conditions = [" AND ".join(test.sql() for test in rule) for rule in rules]
+    return F.expr(f"CASE {' '.join(f'WHEN {condition} THEN false' for condition in conditions)} ELSE true END")
 
 
 def base_failed() -> Column:
