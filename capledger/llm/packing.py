@@ -140,7 +140,7 @@ def plan_packs(histogram: dict[int, int], capacity: int) -> Slots:
             if packs and packs[0][0] + length <= capacity:
                 used, _, count, lengths = heapq.heappop(packs)
             else:
-                used, count, lengths = 0, left, ()
+                used, count, lengths = 0, -(-left // (capacity // length)), ()  # as many as this length fills
             taken = min(left, count)
             if taken < count:
                 heapq.heappush(packs, (used, made, count - taken, lengths))
