@@ -21,18 +21,36 @@ from ..session import saved
 BLOCK_ROWS = 200_000  # rows of a shard that one task orders
 
 
-def draw_counts(partitions: list[int], shards: int, seed: int) -> np.ndarray:
-    """Rows that each partition (row) sends to each shard (column) in a uniform shuffle.
+def draw_marked(random: np.random.Generator, marked: int, others: int, taken: int) -> int:
+    """How many of ``taken`` rows are among the ``marked`` ones when each choice is equally likely, for any number of rows.
 
-    Shard sizes are at most one apart. NumPy draws from fewer than a billion rows.
+    Each count's chance follows from the one below it by a simple ratio. Counts over 12 standard deviations off
+    the mean are left out; all of them together are less likely than 1 in 10**30.
     """
+    rows = marked + others
+    mean = taken * marked / max(1, rows)
+    reach = 20 + 12 * (mean * others / max(1, rows) * (rows - taken) / max(1, rows - 1)) ** 0.5
+    low, high = max(0, taken - others, int(mean - reach)), min(taken, marked, int(mean + reach))
+    counts = np.arange(low, high, dtype=np.float64)
+    ratios = np.log((marked - counts) * (taken - counts)) - np.log((counts + 1) * (others - taken + counts + 1))
+    chances = np.append(0.0, np.cumsum(ratios))
+    chances = np.cumsum(np.exp(chances - chances.max()))
+    return low + int(np.searchsorted(chances, random.random() * chances[-1], side="right"))
+
+
+def draw_counts(partitions: list[int], shards: int, seed: int) -> np.ndarray:
+    """Rows that each partition (row) sends to each shard (column) in a uniform shuffle; shard sizes are at most one apart."""
     rows = sum(partitions)
-    left = np.array([rows // shards + (shard < rows % shards) for shard in range(shards)], dtype=np.int64)
+    left = [rows // shards + (shard < rows % shards) for shard in range(shards)]
     random = np.random.default_rng(seed)
     drawn = np.zeros((len(partitions), shards), dtype=np.int64)
     for partition, size in enumerate(partitions):
-        drawn[partition] = random.multivariate_hypergeometric(left, size, method="marginals")
-        left -= drawn[partition]
+        others = sum(left)
+        for shard in range(shards):
+            others -= left[shard]
+            drawn[partition, shard] = draw_marked(random, left[shard], others, size)
+            size -= int(drawn[partition, shard])
+            left[shard] -= int(drawn[partition, shard])
     return drawn
 
 
