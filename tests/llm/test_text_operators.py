@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -142,6 +143,33 @@ def test_drawn_counts_follow_a_uniform_shuffle():
     assert np.allclose(np.bincount(draws) / 3000, [3 / 14, 8 / 14, 3 / 14], atol=0.04)  # hypergeometric: 2 of 8 rows, 4 places
 
 
+def test_drawn_counts_of_billions_of_rows():
+    counts = sharding.draw_counts([10**9, 7, 0, 10**9 + 5], 8, seed=1)
+    assert counts.sum(axis=1).tolist() == [10**9, 7, 0, 10**9 + 5]
+    assert counts.sum(axis=0).tolist() == [250_000_002] * 4 + [250_000_001] * 4
+    assert 0 < np.abs(counts[0] - 125_000_000).max() < 100_000
+
+
+def test_equal_lengths_share_sequences():
+    slots = packing.plan_packs({300: 7000, 30: 100, 2048: 3}, 2048)
+    assert slots.sequence.max() < 1175 and slots.offset.max() <= 2018
+
+
+def test_equal_scores_rank_by_id_and_default_recall(spark):
+    random = np.random.default_rng(6)
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(np.eye(300))], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id = 0")).orderBy("rank").collect()
+    assert [row.vec_id for row in found] == list(range(1, 21))
+    points = random.normal(size=(3000, 16))
+    table = spark.createDataFrame([(i, point.tolist()) for i, point in enumerate(points)], table.schema)
+    hits = 0
+    for row in neighbours.nearest(table, table.where("vec_id % 100 = 0")).collect():
+        scores = points @ points[row.query_id]
+        scores[row.query_id] = -np.inf
+        hits += row.vec_id in np.argsort(-scores)[:20]
+    assert hits >= 0.9 * 30 * 20
+
+
 def test_neighbours(spark):
     random = np.random.default_rng(5)
     points = random.normal(size=(400, 8)).astype(np.float32).astype(float)
@@ -190,7 +218,19 @@ def test_short_pages_lose_long_menus_and_copies_stay(spark):
     "<ol class='comment-list'><li><article>Nice!</article></ol><article class='social'>Story</article>",
 ])
 def test_names_of_elements_do_not_hide_the_article(page):
-    assert html.page_blocks(page)[0] == ["Story"]
+    assert [text for main, text in html.page_blocks(page) if main] == ["Story"]
+
+
+def test_teasers_images_and_bad_markup(spark):
+    menu, story = " ".join(word_list(40, 30)), " ".join(word_list(41, 50))
+    pages = [(1, f"<div>{menu}</div><article>A short teaser</article><p>{story}</p>"), (2, f"<div>{menu}</div><article>Whole wo<img src=x>rd article here.</article>"),
+             (3, "<div><b>" * 20_000 + "deep" + "</i></span></b>" * 20_000), (4, "<i><div>" + "<b>" * 20_000 + "</i>" * 20_000 + "end")]
+    rows = spark.createDataFrame([(i, "http://a.example/", page, "old") for i, page in pages], "page_id long, url string, html string, text string")
+    started = time.monotonic()
+    assert {row.page_id: row.text for row in html.with_main_text(rows).collect()} == {
+        1: f"A short teaser {story}", 2: "Whole word article here.", 3: "deep", 4: "end"}
+    assert time.monotonic() - started < 30
+    assert html.with_main_text(rows.limit(0)).collect() == []
 
 
 def test_rules_catch_what_the_labels_call_poor(documents):
@@ -200,6 +240,8 @@ def test_rules_catch_what_the_labels_call_poor(documents):
     learnt = rules.learn_rules(values, poor)
     caught = np.any([rules._caught(rule, values) for rule in learnt], axis=0)
     assert (caught == poor).mean() > 0.97
+    again = (*learnt[0], *learnt[0], rules.Test(learnt[0][0].measure, True, 0.0))  # one measure several times, also for texts without words
+    assert rules.with_verdict(documents, [again, again]).where("text IS NULL OR text = ''").select("kept").distinct().collect() == [(False,)]
     rows = {row.doc_id: row for row in rules.with_verdict(documents, learnt).collect()}
     assert rows[5].n_repeat_words == 300 and rows[6].n_dup_lines == 179 and not rows[7].kept and rows[2].kept
 
