@@ -9,6 +9,7 @@ tables whose size is bounded by seasons x franchises.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +100,30 @@ def chart_revision_spread(charts: DataFrame) -> DataFrame:
                  F.avg("fs_val").alias("avg_val")))
 
 
+def smoothed_pick_values(pages: DataFrame, cfg: AllocationConfig = DEFAULT) -> DataFrame:
+    """The mean value of each pick over all complete charts, smoothed so that a later pick is never worth more.
+
+    Neighbouring picks whose means rise are pooled until none do, which gives
+    the falling curve nearest to the means, each pick weighing the same. Only the means,
+    one per pick of a complete chart, are smoothed; Spark takes them over all pages.
+    """
+    means = pick_value_charts_all(pages.join(chart_page_check(pages, cfg).where("complete").select("page_id"), "page_id", "left_semi"), cfg).groupBy(
+        "pick").agg(F.count(F.lit(1)).alias("pages"), F.avg("fs_val").alias("avg_val"))
+
+    def pooled(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("pick")
+        pools: list[tuple[float, int]] = []  # sum and number of values
+        for value in rows.column("avg_val").to_pylist():
+            total, count = value, 1
+            while pools and pools[-1][0] * count < total * pools[-1][1]:
+                total, count = total + pools[-1][0], count + pools[-1][1]
+                pools.pop()
+            pools.append((total, count))
+        return rows.append_column("smooth_val", pa.array([total / count for total, count in pools for _ in range(count)]))
+
+    return means.groupBy().applyInArrow(pooled, "pick int, pages long, avg_val double, smooth_val double")
+
+
 def _valued_with_flag(picks: DataFrame, chart: DataFrame, draft_teams: DataFrame,
                       draft_positions: DataFrame, cfg: AllocationConfig) -> DataFrame:
     in_range = (picks.where(F.col("season").between(cfg.first_year, cfg.last_year))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from capledger.config import DEFAULT, AllocationConfig
-from capledger.functions.columns import group_without_null_keys
+from capledger.functions.columns import group_without_null_keys, ratio
 
 
 def approx_players_by_team_year(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -44,6 +44,39 @@ def approx_cap_share_quantiles(allocation: DataFrame, accuracy: int = 10_000,
                     F.col("_q")[2].alias("p99")))
 
 
+def cap_concentration(allocation: DataFrame, placeholder_id: int = 0, bins: int = 1000) -> DataFrame:
+    """How unevenly each team-year spreads its cap over its players: players and Gini coefficient.
+
+    Rows without a player id, the residual among them, and those of the
+    placeholder id take no part. A player's rank by share comes in three steps, so
+    that no task has to sort a whole team-year: equal shares are counted together,
+    shares fall into ``bins`` of equal width, and ranks within a bin start after
+    all players of the bins below.
+    """
+    charged = allocation.where(F.col("team").isNotNull() & (F.col("otc_id") != placeholder_id) & F.col("cap_pct_team").isNotNull())
+    players = charged.groupBy("year", "team", "otc_id").agg(F.sum("cap_pct_team").alias("share"))
+    equal = players.groupBy("year", "team", "share").agg(F.count(F.lit(1)).alias("m")).withColumn(
+        "bin", F.floor(F.col("share") * bins))
+    team = Window.partitionBy("year", "team")
+    below = equal.groupBy("year", "team", "bin").agg(F.sum("m").alias("_in_bin")).withColumn(
+        "_below", F.sum("_in_bin").over(team.orderBy("bin")) - F.col("_in_bin")).drop("_in_bin")
+    up_to = F.sum("m").over(Window.partitionBy("year", "team", "bin").orderBy("share"))
+    # m players with ranks up to R have the mean rank R - (m - 1) / 2.
+    ranked = equal.withColumn("_rank", up_to - (F.col("m") - 1) / 2).join(below, ["year", "team", "bin"])
+    weighted = F.col("m") * F.col("share")
+    sums = ranked.groupBy("year", "team").agg(F.sum("m").alias("players"), F.sum(weighted).alias("_total"),
+                                              F.sum(weighted * (F.col("_rank") + F.col("_below"))).alias("_ranked"))
+    n, total = F.col("players"), F.col("_total")
+    return sums.select("year", "team", "players", ratio(2 * F.col("_ranked") - (n + 1) * total, n * total).alias("gini"))
+
+
+def cap_concentration_vs_wins(concentration: DataFrame, win_table: DataFrame) -> DataFrame:
+    """Each team-year's players and Gini coefficient next to its win percentage, names compared exactly."""
+    wins = win_table.select(F.col("year").alias("_year"), F.col("Team").alias("_name"), "win_pct")
+    return concentration.join(wins, (F.col("year") == F.col("_year")) & (F.col("team") == F.col("_name"))).select(
+        "year", "team", "players", "gini", "win_pct")
+
+
 REGRESSION_SCHEMA = StructType([
     StructField("term", StringType()), StructField("coefficient", DoubleType()),
     StructField("n_rows", LongType()), StructField("r2", DoubleType()),

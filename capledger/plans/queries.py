@@ -101,6 +101,11 @@ def chart_revision_spread(spark: SparkSession, root: str) -> DataFrame:
     return draft.chart_revision_spread(draft.pick_value_charts_all(Inputs(spark, root).chart_pages))
 
 
+def smoothed_pick_values(spark: SparkSession, root: str) -> DataFrame:
+    """The mean value of each pick over all complete charts, smoothed to fall with the pick number."""
+    return draft.smoothed_pick_values(Inputs(spark, root).chart_pages)
+
+
 def valued_draft_picks(spark: SparkSession, root: str) -> DataFrame:
     """Draft picks with chart value, franchise and position group."""
     return Inputs(spark, root).valued_picks
@@ -276,6 +281,11 @@ def win_pct_cap_regression(spark: SparkSession, root: str) -> DataFrame:
     return stats.win_pct_cap_regression(spark, allocation_vs_wins(spark, root))
 
 
+def cap_concentration_vs_wins(spark: SparkSession, root: str) -> DataFrame:
+    """How unevenly each team-year spreads its cap over its players, next to its win percentage."""
+    return stats.cap_concentration_vs_wins(stats.cap_concentration(Inputs(spark, root).allocation), win_pct_season(spark, root))
+
+
 def study_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Each team-season's win percentage next to its cap shares and draft capital by position group."""
     drafts = marts.franchise_drafts(Inputs(spark, root).position_shares)

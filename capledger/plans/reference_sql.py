@@ -516,6 +516,25 @@ best AS (
 SELECT w.TeamID, w.position, w.years, b.shift_year, b.mean_before, b.mean_after, 1 - b.error / w.total AS explained
 FROM whole w LEFT JOIN best b ON w.TeamID = b.TeamID AND w.position = b.position AND w.years >= 3 AND w.moves"""
 
+CAP_CONCENTRATION_VS_WINS_SQL = _with(*CAP_CTES, _outcomes_cte(), RESULT_COUNTS_CTE, f"win_table AS ({WIN_TABLE_SELECT})") + """,
+players AS (SELECT year, team, otc_id, sum(cap_pct_team) AS share FROM allocation
+            WHERE team IS NOT NULL AND otc_id <> 0 AND cap_pct_team IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year, team ORDER BY share) AS r, count(*) OVER (PARTITION BY year, team) AS n FROM players),
+uneven AS (SELECT year, team, count(*) AS players,
+                  CASE WHEN sum(share) <> 0 THEN sum((2 * r - n - 1) * share) / (count(*) * sum(share)) END AS gini
+           FROM ranked GROUP BY year, team)
+SELECT u.year, u.team, u.players, u.gini, w.win_pct FROM uneven u JOIN win_table w ON u.year = w.year AND u.team = w.Team"""
+
+SMOOTHED_PICK_VALUES_SQL = _with(TABLE_CELLS_CTE, CHARTS_ALL_CTE) + """,
+whole AS (SELECT page_id FROM charts_all GROUP BY page_id
+          HAVING count(*) = 256 AND count(DISTINCT pick) = 256 AND min(pick) = 1 AND max(pick) = 256),
+means AS (SELECT pick, count(*) AS pages, avg(fs_val) AS avg_val FROM charts_all WHERE page_id IN (SELECT page_id FROM whole) GROUP BY pick),
+-- The smoothed value of a pick is the highest mean up to any end, at its lowest over all starts.
+spans AS (SELECT a.pick AS first, b.pick AS last, avg(m.avg_val) AS mean FROM means a JOIN means b ON a.pick <= b.pick
+          JOIN means m ON m.pick BETWEEN a.pick AND b.pick GROUP BY a.pick, b.pick)
+SELECT m.*, (SELECT min(highest) FROM (SELECT s.first, max(s.mean) AS highest FROM spans s
+                                       WHERE s.first <= m.pick AND s.last >= m.pick GROUP BY s.first)) AS smooth_val FROM means m"""
+
 # Rows of each output the whole load job writes.
 ALLOCATION_REFRESH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS output, CAST((SELECT count(*) FROM ({sql}) AS t) AS BIGINT) AS rows"

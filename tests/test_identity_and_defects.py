@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from capledger.operators import defects, draft, matching, outcomes, shifts
+from capledger.operators import defects, draft, matching, outcomes, shifts, stats
 from capledger.sources import schemas
 from tests import cases
 
@@ -86,3 +86,22 @@ def test_result_counts_with_a_tie_and_a_missing_team(spark):
     assert sorted(map(tuple, counts.collect())) == [
         ("losses", "X", 2017, 1), ("losses", "Y", 2017, 1), ("tie_1", "Y", 2017, 1), ("tie_2", "X", 2017, 1), ("tie_2", "Y", 2017, 1),
         ("wins", "X", 2017, 2), ("wins", "Y", 2017, 1)]
+
+
+def test_smoothed_values_never_rise(spark):
+    # Made up: picks 3 and 4 are worth 280 and 300, so both become 290, which is still above the 251 of pick 5.
+    values = {pick: 256 - pick for pick in range(1, 257)} | {1: 400, 2: 300, 3: 280, 4: 300}
+    pages = cases.chart_pages(spark, [(1, cases.chart_page({pick: str(value) for pick, value in values.items()})), (2, cases.chart_page({1: "9999"}))])
+    found = {row.pick: row for row in draft.smoothed_pick_values(pages).collect()}
+    assert len(found) == 256 and {row.pages for row in found.values()} == {1}
+    assert [found[pick].smooth_val for pick in range(1, 7)] == [400, 300, 290, 290, 251, 250]
+    assert draft.smoothed_pick_values(pages.limit(0)).collect() == []
+
+
+def test_cap_concentration(spark):
+    rows = [(2017, "A", 1, 0.1), (2017, "A", 1, 0.1), (2017, "A", 2, 0.2), (2017, "A", 3, 0.6), (2017, "A", 0, 0.5), (2017, "A", None, 0.1),
+            (2017, "B", 4, 0.3), (2017, "C", 5, 0.0), (2017, None, 6, 0.1), (2017, "D", 7, None)]
+    found = stats.cap_concentration(spark.createDataFrame(rows, "year int, team string, otc_id long, cap_pct_team double"))
+    by_team = {row.team: (row.players, row.gini if row.gini is None else round(row.gini, 12)) for row in found.collect()}
+    # Shares 0.2, 0.2 and 0.6: (-2 * 0.2 + 0 * 0.2 + 2 * 0.6) / (3 * 1.0).
+    assert by_team == {"A": (3, round(0.8 / 3, 12)), "B": (1, 0.0), "C": (1, None)}
