@@ -189,7 +189,10 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"text": pa.array(map(main_text, batch.column("blocks").to_pylist(), batch.column("repeated").to_pylist()), pa.string())}
 
-    return add_columns(parsed.join(repeated, "page_id", "left"), compute, "text string", text="blocks", drop=("blocks", "repeated"))
+    # Only pages with text outside an article wait for what their hosts repeat.
+    loose = F.col("blocks").startswith("-") | F.col("blocks").contains("\n-")
+    judged = parsed.where(loose).join(repeated, "page_id", "left").unionByName(parsed.where(~loose), allowMissingColumns=True)
+    return add_columns(judged, compute, "text string", text="blocks", drop=("blocks", "repeated"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
