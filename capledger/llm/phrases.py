@@ -27,6 +27,7 @@ from .words import mix, split_words, text_slices
 
 UNKNOWN_LANGUAGE = "und"
 SLOT_BITS = 26  # phrases are first counted in 2**26 slots; one bit for each is sent to the tasks, 8 MB in all
+PART_SLOTS = 1 << 18  # slots of a task's table that travel together
 SLICE_BYTES = 1 << 20  # text whose windows are counted at once
 RANK_ROWS = 100_000  # phrases of one language that one task ranks
 
@@ -37,7 +38,7 @@ _LOWER[65:91] += 32  # A to Z
 
 
 def _words(batch: pa.RecordBatch, longest: int) -> tuple[pa.Array, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """All words in lower case, the row of each, and its phrases of 2 to ``longest`` words: whether one piece holds them, and their slots."""
+    """All words in lower case, the row of each, and its phrases of 1 to ``longest`` words: whether one piece holds them, and their slots."""
     words = split_words(batch.column("text"), _IN_WORD)
     words.data = _LOWER[words.data]
     row = words.text_index()
@@ -47,8 +48,9 @@ def _words(batch: pa.RecordBatch, longest: int) -> tuple[pa.Array, np.ndarray, l
     names = words.hashes()
     phrase = mix(names + np.array([zlib.crc32(lang.encode()) for lang in batch.column("lang").to_pylist()], dtype=np.uint64)[row])
     phrases = []
-    for ahead in range(1, longest):
-        phrase = mix(phrase[: len(row) - ahead] + names[ahead:])
+    for ahead in range(longest):
+        if ahead:
+            phrase = mix(phrase[: len(row) - ahead] + names[ahead:])
         inside, slots = np.zeros(len(row), dtype=bool), np.zeros(len(row), dtype=np.int64)
         inside[: len(phrase)] = piece[ahead:] == piece[: len(phrase)]
         slots[: len(phrase)] = phrase >> np.uint64(64 - SLOT_BITS)
@@ -57,21 +59,37 @@ def _words(batch: pa.RecordBatch, longest: int) -> tuple[pa.Array, np.ndarray, l
 
 
 def frequent_slots(documents: DataFrame, longest: int, least: int) -> np.ndarray:
-    """One bit per slot: whether phrases of 2 to ``longest`` words may occur ``least`` times."""
+    """One bit per slot: whether phrases of 1 to ``longest`` words may occur ``least`` times.
+
+    Every task fills a table of its own and counts no slot beyond ``least``, which is all that
+    has to be known. Such small numbers take few bits once compressed, so the tables are
+    smaller than a row for each slot would be.
+    """
+    number = np.min_scalar_type(2 * least)  # holds the sum of two counts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(2**SLOT_BITS, dtype=number)
         for batch in batches:
             for piece in text_slices(batch, limit=SLICE_BYTES):
                 slot, times = np.unique(np.concatenate([slots[inside] for inside, slots in _words(piece, longest)[2]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(times)], names=["slot", "times"])
-
-    slots = documents.mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times"))
-    # Spark's bitmap functions number bits from 1 and put 32768 of them into each bitmap.
-    bits = slots.where(F.col("times") >= least).select((F.col("slot") + 1).alias("bit")).groupBy(
-        F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    frequent = np.zeros((2**SLOT_BITS >> 15, 4096), dtype=np.uint8)
-    for row in bits.collect():
-        frequent[row.part - 1] = np.frombuffer(row.bits, dtype=np.uint8)
+                table[slot] = np.minimum(table[slot] + times, least)
+        for part, counts in enumerate(table.reshape(-1, PART_SLOTS)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([pa.compress(counts, "zstd", asbytes=True)])], names=["part", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, packed in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                counts = np.frombuffer(pa.decompress(packed.as_buffer(), PART_SLOTS * number.itemsize, "zstd"), dtype=number)
+                sums[part] = np.minimum(sums[part] + counts, least).astype(number) if part in sums else counts
+        for part, counts in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([np.packbits(counts >= least, bitorder="little").tobytes()])], names=["part", "bits"])
+
+    tables = documents.mapInArrow(count, "part long, counts binary").repartition("part")
+    frequent = np.zeros((2**SLOT_BITS // PART_SLOTS, PART_SLOTS // 8), dtype=np.uint8)
+    for row in tables.mapInArrow(add, "part long, bits binary").collect():
+        frequent[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
     return frequent.reshape(-1)
 
 
@@ -88,8 +106,8 @@ def windows(documents: DataFrame, longest: int, least: int) -> DataFrame:
                 words = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
                 languages = piece.column("lang").dictionary_encode()
                 # Windows are numbered column by column; -1 stands for padding.
-                columns, kept = [words], np.ones(len(words), dtype=bool)
-                for ahead, (inside, slots) in enumerate(phrases, 1):
+                columns, kept = [], np.ones(len(words), dtype=bool)
+                for ahead, (inside, slots) in enumerate(phrases):
                     kept = kept & inside & (frequent.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
                     columns.append(np.where(kept, np.roll(words, -ahead), -1))
                 number = languages.indices.to_numpy(zero_copy_only=False).astype(np.int64)[row]
