@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,9 +95,12 @@ def frequent_slots(documents: DataFrame, longest: int, least: int) -> np.ndarray
 
 
 def windows(documents: DataFrame, longest: int, least: int) -> DataFrame:
-    """How often each longest window occurs in a part of the texts: lang, w1, w2 ..., times."""
+    """How often each longest window occurs: lang, w1, w2 ..., times.
+
+    A window is one string without its padding while Spark sums its counts, and columns only then.
+    So the windows of all texts are shuffled once each, not once more for every shorter phrase.
+    """
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_slots(documents, longest, least))
-    names = [f"w{i + 1}" for i in range(longest)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,12 +119,14 @@ def windows(documents: DataFrame, longest: int, least: int) -> DataFrame:
                     _, first, number, times = np.unique(number * (len(coded.dictionary) + 1) + column + 1,
                                                         return_index=True, return_inverse=True, return_counts=True)
                 if len(words):
-                    picked = [pa.array(column[first], mask=column[first] < 0) for column in columns]
-                    yield pa.RecordBatch.from_arrays(
-                        [piece.column("lang").take(pa.array(row[first])), *(coded.dictionary.take(column) for column in picked), pa.array(times)],
-                        names=["lang", *names, "times"])
-
-    return documents.mapInArrow(count, f"lang string, {', '.join(f'{name} string' for name in names)}, times long")
+                    picked = [coded.dictionary.take(pa.array(column[first], mask=column[first] < 0)) for column in columns]
+                    window = pc.binary_join_element_wise(picked[0].fill_null(""), *picked[1:], " ", null_handling="skip")
+                    yield pa.RecordBatch.from_arrays([piece.column("lang").take(pa.array(row[first])), window, pa.array(times)],
+                                                     names=["lang", "window", "times"])
+
+    counted = documents.mapInArrow(count, "lang string, window string, times long").groupBy("lang", "window").agg(F.sum("times").alias("times"))
+    words = F.split(F.nullif("window", F.lit("")), " ")
+    return counted.select("lang", *(F.get(words, F.lit(i)).alias(f"w{i + 1}") for i in range(longest)), "times")
 
 
 def phrase_counts(documents: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
