@@ -110,9 +110,11 @@ def windows(documents: DataFrame, longest: int, least: int) -> DataFrame:
                 words = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
                 languages = piece.column("lang").dictionary_encode()
                 # Windows are numbered column by column; -1 stands for padding.
-                columns, kept = [], np.ones(len(words), dtype=bool)
+                columns, kept = [], None
                 for ahead, (inside, slots) in enumerate(phrases):
-                    kept = kept & inside & (frequent.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+                    full = inside & (frequent.value[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
+                    # A phrase is no more frequent than what is left without its last or its first word.
+                    kept = full & kept & np.roll(kept, -1) if ahead else full
                     columns.append(np.where(kept, np.roll(words, -ahead), -1))
                 number = languages.indices.to_numpy(zero_copy_only=False).astype(np.int64)[row]
                 for column in columns:
