@@ -99,6 +99,7 @@ def windows(documents: DataFrame, longest: int, least: int) -> DataFrame:
 
     A window is one string without its padding while Spark sums its counts, and columns only then.
     So the windows of all texts are shuffled once each, not once more for every shorter phrase.
+    Windows that occur fewer than ``least`` times in all lose their last word and count for the shorter phrase.
     """
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_slots(documents, longest, least))
 
@@ -128,7 +129,9 @@ def windows(documents: DataFrame, longest: int, least: int) -> DataFrame:
 
     counted = documents.mapInArrow(count, "lang string, window string, times long").groupBy("lang", "window").agg(F.sum("times").alias("times"))
     words = F.split(F.nullif("window", F.lit("")), " ")
-    return counted.select("lang", *(F.get(words, F.lit(i)).alias(f"w{i + 1}") for i in range(longest)), "times")
+    columns = [F.get(words, F.lit(i)) for i in range(longest)]
+    columns[-1] = F.when(F.col("times") >= least, columns[-1])
+    return counted.select("lang", *(column.alias(f"w{i + 1}") for i, column in enumerate(columns)), "times")
 
 
 def phrase_counts(documents: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
