@@ -30,6 +30,7 @@ UNKNOWN_LANGUAGE = "und"
 SLOT_BITS = 26  # phrases are first counted in 2**26 slots; one bit for each is sent to the tasks, 8 MB in all
 PART_SLOTS = 1 << 18  # slots of a task's table that travel together
 SLICE_BYTES = 1 << 20  # text whose windows are counted at once
+TASK_BYTES = 1 << 27  # text that one task counts: the more it sees, the fewer sums of the same phrases are shuffled
 RANK_ROWS = 100_000  # phrases of one language that one task ranks
 
 _BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])  # no phrase spans these
@@ -59,6 +60,12 @@ def _words(batch: pa.RecordBatch, longest: int) -> tuple[pa.Array, np.ndarray, l
     return found, row, phrases
 
 
+def in_large_tasks(documents: DataFrame) -> DataFrame:
+    """The documents in fewer partitions of up to about ``TASK_BYTES``, but no fewer than there are cores."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return documents.coalesce(max(documents.sparkSession.sparkContext.defaultParallelism, 1 + size // TASK_BYTES))
+
+
 def frequent_slots(documents: DataFrame, longest: int, least: int) -> np.ndarray:
     """One bit per slot: whether phrases of 1 to ``longest`` words may occur ``least`` times.
 
@@ -139,7 +146,7 @@ def phrase_counts(documents: DataFrame, longest: int = 3, least: int = 10) -> Da
 
     The row of size 0 has the number of all words of the language.
     """
-    texts = documents.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
+    texts = in_large_tasks(documents.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang")))
     names = [f"w{i + 1}" for i in range(longest)]
     summed = windows(texts, longest, least).rollup("lang", *names).agg(F.sum("times").alias("times"), F.grouping_id().alias("left_out"))
     # A sum over the last words belongs to a phrase if exactly those words are missing; otherwise padding is among the rest.
