@@ -105,13 +105,15 @@ def _key(chain: int, first: Column, second: Column) -> Column:
 def fingerprint_links(marks: DataFrame, max_distance: int) -> DataFrame:
     """Pairs (a, b) of ids whose fingerprints differ in 1 to ``max_distance`` bits; one id per fingerprint.
 
-    ``max_distance`` is 1 to 31. A pair may be listed more than once.
+    ``max_distance`` is 1 to 31. A pair may be listed more than once. The join is
+    pinned to sort-merge: its sides list dozens of keys per fingerprint, which size
+    estimates don't count, so they could be broadcast though they are far too large.
     """
     exact, near = _chain_keys(max_distance)
     left = marks.select(F.explode(exact).alias("key"), F.col("fingerprint").alias("one"), F.col("id").alias("a"))
     right = marks.select(F.explode(near).alias("key"), F.col("fingerprint").alias("other"), F.col("id").alias("b"))
     differing = F.bit_count(F.col("one").bitwiseXOR(F.col("other")))
-    return left.join(right, (left.key == right.key) & differing.between(1, max_distance)).select("a", "b")
+    return left.join(right.hint("merge"), (left.key == right.key) & differing.between(1, max_distance)).select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:

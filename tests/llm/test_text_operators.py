@@ -92,6 +92,12 @@ def test_all_links_within_the_limit_are_found(spark):
     assert {tuple(sorted(row)) for row in found.collect()} == expected
 
 
+def test_links_are_never_broadcast(spark):
+    marks = spark.range(1000).select("id", F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.fingerprint_links(marks, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_packing(documents, nothing):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     rows = packing.packed(packing.token_pieces(documents, path, 64, end_id=1, keep_ids=True), 64).collect()
