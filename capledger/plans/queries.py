@@ -58,7 +58,8 @@ def contracts_missing_history(spark: SparkSession, root: str) -> DataFrame:
 
 def split_player_years(spark: SparkSession, root: str) -> DataFrame:
     """Player-years whose cap charge is divided over several rows."""
-    return cap.split_player_years(Inputs(spark, root).clean_years)
+    inp = Inputs(spark, root)
+    return cap.split_player_years(cap.named_contract_years(inp.contract_years, inp.lookups.contract_positions))
 
 
 def placeholder_player_matches(spark: SparkSession, root: str) -> DataFrame:

@@ -88,3 +88,15 @@ def test_hot_player_id_is_split_by_skew_join(spark):
     assert "BroadcastHashJoin" not in final
     hot = [r for r in result if r.otc_id == 0]
     assert {r.num_positions for r in hot} == {len(hot)}
+
+
+def test_split_player_years_keeps_its_partitions(spark):
+    from capledger.operators import contracts as cap
+
+    # Made-up rows: each is published twice, and id 0 stands for many players.
+    rows = [("A", 1, 2020, "Bears", "QB", 0.1), ("A", 1, 2020, "Jets", "QB", None), ("B", 2, 2020, "Jets", "WR", 0.2),
+            *((f"P{i}", 0, 2020, f"T{i % 3}", None, 0.01) for i in range(9)), ("C", None, 2020, "Jets", "WR", 0.2)]
+    named = spark.createDataFrame(rows * 2, "player string, otc_id long, year int, team string, position string, cap_percent double")
+    df = cap.split_player_years(named)
+    assert sorted(map(tuple, df.collect())) == [(0, 2020, 9, 3, 0, 9), (1, 2020, 2, 2, 1, 1)]
+    assert "AQEShuffleRead" not in _plan(df).split("== Initial Plan ==")[0]
