@@ -16,7 +16,7 @@ from capledger.config import DEFAULT, AllocationConfig
 from capledger.operators import contracts as cap
 from capledger.operators import draft, marts, matching, outcomes, quality, ratings, schedules, shifts, stats, study
 from capledger.plans.inputs import Inputs
-from capledger.session import saved
+from capledger.session import case_sensitive, saved
 
 
 # Cap branch --------------------------------------------------------------
@@ -188,8 +188,13 @@ def win_pct_season_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_season_records(spark: SparkSession, root: str) -> DataFrame:
-    """Wins, losses, ties and games per abbreviation and season."""
-    inp = Inputs(spark, root)
+    """Wins, losses, ties and games per abbreviation and season.
+
+    The columns ``team`` and ``Team`` differ in letter case only, so the result
+    belongs to a case-sensitive session; from any other it couldn't be written.
+    Reading such files takes ``spark.sql.caseSensitive`` as well.
+    """
+    inp = Inputs(case_sensitive(spark), root)
     return outcomes.team_season_records(outcomes.game_outcomes(inp.schedules),
                                         inp.lookups.wins_teams)
 

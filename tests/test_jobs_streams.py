@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from capledger.plans import jobs, queries
 from capledger.sources import schemas, sinks
 from capledger.streaming import contracts_stream, schedules_stream
+from tests import cases
 from tests.conftest import assert_same_rows, data_dir
 
 LOOKUPS = ("contract_positions", "draft_positions", "draft_teams", "wins_teams")
@@ -60,6 +61,18 @@ def test_exports(spark, tmp_path):
     assert_same_rows(wins.collect(), queries.win_pct_season(spark, root).collect())
 
 
+def test_season_records_can_be_written(spark, tmp_path):
+    before = spark.conf.get("spark.sql.caseSensitive")
+    cases.schedules(spark).write.parquet(str(tmp_path / "in/schedules.parquet"))
+    cases.wins_teams(spark).write.parquet(str(tmp_path / "in/wins_teams.parquet"))
+    records = queries.team_season_records(spark, str(tmp_path / "in"))
+    records.write.parquet(str(tmp_path / "records"))
+    back = records.sparkSession.read.parquet(str(tmp_path / "records"))
+    assert back.columns == ["team", "season", "Team", "wins", "losses", "ties", "games"]
+    assert sorted(map(str, back.collect())) == sorted(map(str, records.collect()))
+    assert spark.conf.get("spark.sql.caseSensitive") == before
+
+
 def test_contract_years_stream_batches_and_restart(spark, tmp_path):
     root = _split_folder(spark, tmp_path, "contracts", parts=4)
     out = str(tmp_path / "stream")
