@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import saved
 
+PIECES = 16  # tasks that can share the edges of one node
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b): root is the smallest node it is connected to.
@@ -15,7 +17,8 @@ def components(links: DataFrame) -> DataFrame:
     the smallest one of them, first the larger neighbours and then the smaller
     ones, until only stars around the roots are left; the number of passes grows
     with the logarithm of the longest chain. A node with many links is summed up
-    before it is shuffled, and no pass holds a whole component in one task.
+    before it is shuffled, and no pass holds a whole component in one task. Nothing
+    is broadcast, so the driver's memory doesn't grow with the links.
     """
     edges = saved(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
                   .where("node != root").distinct())
@@ -31,7 +34,9 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.min("root").alias("low")), "node")
+    """``edges`` with the lowest root of their node. A node's edges are joined in ``PIECES`` parts, so no task has to take all."""
+    lowest = edges.groupBy("node").agg(F.min("root").alias("low")).withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))))
+    return edges.withColumn("piece", F.pmod(F.hash("root"), F.lit(PIECES))).join(lowest.hint("merge"), ["node", "piece"]).drop("piece")
 
 
 def _only_stars(edges: DataFrame) -> bool:

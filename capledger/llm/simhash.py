@@ -124,14 +124,15 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 4, max_distance:
     its own. Texts without words share fingerprint zero and are linked like any
     others. Rows with the same fingerprint meet once, as one id, so groups of
     copies never form pairs. A row without ``doc_id`` gets its group's id but links
-    no others. Input columns named like the new ones are replaced.
+    no others. Input columns named like the new ones are replaced. All joins are
+    pinned to sort-merge: a broadcast would gather every fingerprint in the driver.
     """
     marked = saved(with_fingerprints(documents, shingle))
     marks = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     found = components(fingerprint_links(marks.where("id IS NOT NULL"), max_distance))
-    groups = marks.join(found, marks.id == found.node, "left").select(
+    groups = marks.join(found.hint("merge"), marks.id == found.node, "left").select(
         "fingerprint", F.coalesce("root", "id").alias("component_id"))
-    return marked.drop("component_id").join(groups, "fingerprint")
+    return marked.drop("component_id").join(groups.hint("merge"), "fingerprint")
 
 
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:

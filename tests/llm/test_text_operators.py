@@ -17,7 +17,9 @@ import xxhash
 from pyspark.sql import functions as F
 
 from capledger.llm import bpe, html, language, neighbours, packing, quality, recompression, rules, sharding, simhash
+from capledger.llm.components import components
 from capledger.llm.frames import among_lowest
+from capledger.session import saved
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 SCHEMA = "doc_id long, text string, lang string, kept_text string, shard int, score double"
@@ -98,6 +100,39 @@ def test_links_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+@pytest.fixture
+def saved_plans(monkeypatch):
+    """Final plans of all steps that near-duplicate groups save on their way."""
+    plans = []
+
+    def recorded(rows):
+        result = saved(rows)
+        plans.append(final_plan(rows))
+        return result
+
+    monkeypatch.setattr("capledger.llm.simhash.saved", recorded)
+    monkeypatch.setattr("capledger.llm.components.saved", recorded)
+    return plans
+
+
+def final_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_duplicate_groups_are_never_broadcast(documents, saved_plans):
+    groups = simhash.near_duplicate_groups(documents)
+    assert groups.collect()
+    assert final_plan(groups).count("SortMergeJoin") > 1
+    assert not any("Broadcast" in plan for plan in [*saved_plans, final_plan(groups)])
+
+
+def test_passes_over_links_are_never_broadcast(spark, saved_plans):
+    chain = spark.range(20).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {tuple(row) for row in components(chain).collect()} == {(node, 0) for node in range(1, 21)}
+    assert len(saved_plans) > 1 and all("SortMergeJoin" in plan for plan in saved_plans[1:])
+    assert not any("Broadcast" in plan for plan in saved_plans)
+
+
 def test_packing(documents, nothing):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     rows = packing.packed(packing.token_pieces(documents, path, 64, end_id=1, keep_ids=True), 64).collect()
